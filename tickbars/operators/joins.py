@@ -1,0 +1,21 @@
+"""Joins against the asset list with a checked broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The asset list holds a few thousand rows at full scale; far below this.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
+
+    The count runs over ``max_rows + 1`` rows at most. Beyond the bound the
+    frame is returned unmarked and Spark plans a shuffle join (with AQE
+    splitting skewed partitions) instead.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
