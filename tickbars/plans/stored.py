@@ -210,20 +210,6 @@ LIMIT 10
 """
 
 
-def bar_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The four batch reports over the bar table, one row per report line:
-    bar count, per-symbol activity, top symbols and the newest bars, each
-    rendered as JSON text under its report name."""
-    bars = stored_bars(spark, tables_dir)
-    parts = [("bar_count", R.bar_count(bars)), ("symbol_activity", R.symbol_activity(bars)),
-             ("top_symbols", R.top_symbols(bars)), ("recent_bars", R.recent_bars(bars))]
-    out = None
-    for name, df in parts:
-        rows = df.select(F.lit(name).alias("report"),
-                         F.to_json(F.struct(*df.columns)).alias("row"))
-        out = rows if out is None else out.unionByName(rows)
-    return out
-
 # -------------------------------------------------------- bar maintenance
 
 

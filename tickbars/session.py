@@ -20,18 +20,18 @@ def scratch_root(spark: SparkSession) -> str:
 
     On a cluster this must be set to a shared, durable location (HDFS, S3,
     ...). Only a local-mode session without the setting gets a private
-    temporary folder, which is then recorded in the session so that every
-    later job of the session shares it.
+    temporary folder, registered as the context's checkpoint folder so that
+    every later job of the session shares it.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="tickbars-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-        spark.sparkContext.setCheckpointDir(root)
+        sc = spark.sparkContext
+        root = sc.getCheckpointDir()
+        if not root:
+            if not sc.master.startswith("local"):
+                raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="tickbars-"))
+            root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 

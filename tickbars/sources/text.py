@@ -31,7 +31,7 @@ BLANK_LINE = r"^[\x00-\x20]*$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
-def _as_text_schema(schema: StructType) -> StructType:
+def text_schema(schema: StructType) -> StructType:
     return StructType([StructField(f.name, StringType()) for f in schema.fields])
 
 
@@ -63,13 +63,13 @@ def committed_lines(lines: DataFrame, prefix: str = "") -> DataFrame:
 
 def scan_lines(lines: DataFrame, schema: StructType, prefix: str = "") -> DataFrame:
     """Rows of a text table given as lines ``(file_path, line_no, line)``."""
-    parsed = F.from_csv(F.col("line"), _as_text_schema(schema).simpleString(), CSV_OPTIONS)
+    parsed = F.from_csv(F.col("line"), text_schema(schema).simpleString(), CSV_OPTIONS)
     text_rows = committed_lines(lines, prefix).select(parsed.alias("r")).select("r.*")
     return type_fields(text_rows, schema)
 
 
 def scan_delimited(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Rows of a folder of headerless CSV files, by position."""
-    text_rows = (spark.read.schema(_as_text_schema(schema)).options(**CSV_OPTIONS)
+    text_rows = (spark.read.schema(text_schema(schema)).options(**CSV_OPTIONS)
                  .option("header", False).option("mode", "PERMISSIVE").csv(path))
     return type_fields(text_rows, schema)
