@@ -49,23 +49,17 @@ def ewma_prices(bars: DataFrame, alpha: float = 0.1, tail: int = TAIL) -> DataFr
     """Exponentially weighted moving average of each symbol's bar averages:
     first = avg_price, then alpha x avg_price + (1 - alpha) x previous.
 
-    Written as the closed-form weighted sum over a bounded row window
-    (``collect_list`` + ``aggregate``), so it stays a JVM window expression.
+    Evaluated over a bounded row window (``collect_list`` + ``aggregate``),
+    so it stays a JVM window expression with no Python in the loop.
     """
     b = _valid_bars(bars).select("symbol", "window_start", "avg_price")
     w = Window.partitionBy("symbol").orderBy("window_start")
     hist = F.collect_list("avg_price").over(w.rowsBetween(-(tail - 1), 0))
     pos = F.row_number().over(w)
     staged = b.select("*", hist.alias("h"), pos.alias("pos"))
-    n = F.size("h")
-    keep = 1.0 - alpha
-    starts_series = F.col("pos") == n
-
-    def weight(i):
-        lag = n - 1 - i
-        first = (i == 0) & starts_series
-        return F.when(first, F.pow(F.lit(keep), lag)).otherwise(alpha * F.pow(F.lit(keep), lag))
-
-    terms = F.transform("h", lambda x, i: x * weight(i))
-    ewma = F.aggregate(terms, F.lit(0.0), lambda acc, x: acc + x)
+    # Horner's scheme over the window, oldest first: acc = (1 - alpha) acc
+    # + alpha x. Starting from the series' first price when the window
+    # reaches back to it gives exactly the recursive average.
+    init = F.when(F.col("pos") == F.size("h"), F.col("h")[0]).otherwise(F.lit(0.0))
+    ewma = F.aggregate("h", init, lambda acc, x: acc * (1.0 - alpha) + x * alpha)
     return staged.select("symbol", "window_start", "avg_price", ewma.alias("ewma"))
