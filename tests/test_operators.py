@@ -111,3 +111,35 @@ def test_sketches_within_bounds(spark):
         for q, v in ((0.05, r["p05"]), (0.5, r["p50"]), (0.95, r["p95"])):
             ranks = [i for i, x in enumerate(vals, start=1) if x == v]
             assert ranks and min(abs(k - q * len(vals)) for k in ranks) <= tol + 1
+
+
+def test_return_correlation_blocks_match_brute_force(spark):
+    from tickbars.operators.correlation import return_correlation
+    rnd = random.Random(11)
+    syms = ["S%02d" % i for i in range(9)] + ["FLAT"]
+    rows = []
+    for day in (1, 2):
+        for m in range(40):
+            ws = f"2024-03-0{day} 09:{m:02d}:00"
+            for s in syms:
+                if s == "FLAT":
+                    rows.append((s, ws, 0.0))
+                elif rnd.random() < 0.8:
+                    rows.append((s, ws, rnd.gauss(0, 0.01) if rnd.random() > 0.05 else None))
+    df = spark.createDataFrame(rows, "symbol string, window_start string, ret double")
+    got = {(r["symbol_a"], r["symbol_b"]): (r["n"], r["corr"])
+           for r in return_correlation(df, min_common=30, block_size=3).collect()}
+    pdf = pd.DataFrame(rows, columns=["symbol", "window_start", "ret"]).dropna()
+    wide = pdf.pivot(index="window_start", columns="symbol", values="ret")
+    want = {}
+    for a in syms:
+        for b in syms:
+            if a < b:
+                both = wide[[a, b]].dropna()
+                if len(both) >= 30:
+                    flat = both[a].nunique() == 1 or both[b].nunique() == 1
+                    want[(a, b)] = (len(both), None if flat else both[a].corr(both[b]))
+    assert set(got) == set(want)
+    for k, (n, c) in want.items():
+        assert got[k][0] == n
+        assert (got[k][1] is None) if c is None else math.isclose(got[k][1], c, rel_tol=1e-9)

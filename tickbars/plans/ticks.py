@@ -502,3 +502,19 @@ def feed_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     deduped = messages(spark, tables_dir).dropDuplicates(["partition", "offset"])
     return K.feed_lag_quantiles(wire.parse_ticks(
         deduped, [F.col("partition").alias("kpartition"), F.col("timestamp").alias("broker_time")]))
+
+
+def return_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairwise correlation of minute returns between symbols."""
+    from tickbars.operators.correlation import return_correlation as correlate
+    return correlate(minute_returns(spark, tables_dir))
+
+
+RETURN_CORRELATION_SQL = with_parsed(_RETURNS_CTE + """
+, r AS (SELECT * FROM returns WHERE ret IS NOT NULL)
+SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS n,
+       CASE WHEN stddev_pop(a.ret) = 0 OR stddev_pop(b.ret) = 0 THEN NULL
+            ELSE corr(a.ret, b.ret) END AS corr
+FROM r a JOIN r b ON a.window_start = b.window_start AND a.symbol < b.symbol
+GROUP BY 1, 2 HAVING count(*) >= 30
+""")
