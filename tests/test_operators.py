@@ -143,3 +143,20 @@ def test_return_correlation_blocks_match_brute_force(spark):
     for k, (n, c) in want.items():
         assert got[k][0] == n
         assert (got[k][1] is None) if c is None else math.isclose(got[k][1], c, rel_tol=1e-9)
+
+
+def test_symbol_clusters_assign_nearest_centre(spark):
+    from tickbars.operators.clusters import symbol_clusters
+    rnd = random.Random(5)
+    rows = []
+    for i in range(12):
+        scale = 0.001 if i % 2 else 0.05
+        for m in range(60):
+            size = scale * (1 + 0.1 * rnd.random())
+            rows.append((f"S{i:02d}", f"2024-03-01 10:{m:02d}:00", size if m % 2 else -size))
+    df = spark.createDataFrame(rows, "symbol string, window_start string, ret double")
+    got = symbol_clusters(df, k=2).toPandas()
+    assert len(got) == 12
+    calm = set(got.loc[got.symbol.str[1:].astype(int) % 2 == 1, "cluster"])
+    wild = set(got.loc[got.symbol.str[1:].astype(int) % 2 == 0, "cluster"])
+    assert len(calm) == 1 and len(wild) == 1 and calm != wild

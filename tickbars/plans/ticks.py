@@ -518,3 +518,9 @@ SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS n,
 FROM r a JOIN r b ON a.window_start = b.window_start AND a.symbol < b.symbol
 GROUP BY 1, 2 HAVING count(*) >= 30
 """)
+
+
+def symbol_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symbols grouped by the return and volatility of their minute bars."""
+    from tickbars.operators.clusters import symbol_clusters as cluster
+    return cluster(minute_returns(spark, tables_dir))
