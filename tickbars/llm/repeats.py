@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.llm.storage import stored, table
+from tickbars.llm.storage import document_key, stored, table
 from tickbars.llm.textblocks import BYTE_CODES, blocks, joined, scramble, shifted, text_bytes
 
 LENGTH = 100             # bytes of the strings compared
@@ -196,7 +196,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Columns named like a result are replaced.
     """
     added = {"text", "n_bytes", "n_removed", "n_spans", "kept_bytes"}
-    key = [F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc"), F.crc32(F.col("text").cast("binary")).alias("tag")]
+    key = document_key()
     texts = docs.select(*key, "text").filter(F.octet_length("text") >= LENGTH)
     runs = stored(texts.mapInArrow(_first_runs, RUN), "repeat-runs")
     found = []

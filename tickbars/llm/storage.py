@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickbars.session import new_work_dir, table_path
 
@@ -15,6 +16,17 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+#: Stands for a missing document id, and sorts after all others.
+NO_ID = (1 << 63) - 1
+
+
+def document_key(text: str = "text") -> list[Column]:
+    """Columns ``doc`` and ``tag`` (a checksum of the text) that tell rows
+    apart even where ids are missing or repeat. Rows equal in both are copies
+    of one row."""
+    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("tag")]
+
+
 @contextmanager
 def _setting(spark: SparkSession, key: str, value: str):
     before = spark.conf.get(key, None)
