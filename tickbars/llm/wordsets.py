@@ -123,16 +123,9 @@ def _sets(n: int):
     return sets
 
 
-def similar_documents(docs: DataFrame, n: int = 3, share: tuple[int, int] = (9, 10)) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every document: the
-    smallest id that links reach from it, itself included.
-
-    Two documents link if their sets of lower-cased word n-grams have a Jaccard
-    similarity of at least ``share``. Texts without words, NULL among them,
-    link with nothing. Repeated rows share a component. Rows without an id
-    count only through others: their component is the smallest id reached, or
-    NULL. Items are told apart by 64-bit identifiers.
-    """
+def _families(docs: DataFrame, n: int, share: tuple[int, int]) -> DataFrame:
+    """``doc``, ``tag``, ``n_shingles`` and ``first``, the smallest (doc, tag)
+    of the component, of every document; without words ``first`` is NULL."""
     texts = docs.select(*document_key(), "text")
     index = stored(texts.mapInArrow(_indexed(n, share), INDEX), "sets-index")
     # Equal sets are one class, which its smallest document stands for.
@@ -146,12 +139,33 @@ def similar_documents(docs: DataFrame, n: int = 3, share: tuple[int, int] = (9,
                 .mapInArrow(_sets(n), "member long, items array<long>").dropDuplicates(["member"]))
 
     roots = components(links_in_lists(lists, sets_of, share))
-    classes = classes.join(roots, F.col("one") == F.col("node"), "left").select("one", "two", "first.doc", F.coalesce("root", "one").alias("root"))
-    smallest = classes.groupBy("root").agg(F.min("doc").alias("smallest"))
-    classes = classes.join(smallest, "root").select("one", "two", "smallest")
-    return (index.select("doc", "n_shingles", "one", "two").join(classes, ["one", "two"], "left")
-            .select(F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), "n_shingles",
-                    F.nullif(F.coalesce("smallest", "doc"), F.lit(NO_ID)).alias("component_id")))
+    classes = classes.join(roots, F.col("one") == F.col("node"), "left").select("one", "two", "first", F.coalesce("root", "one").alias("root"))
+    smallest = classes.groupBy("root").agg(F.min("first").alias("first"))
+    classes = classes.select("one", "two", "root").join(smallest, "root").select("one", "two", "first")
+    return index.select("doc", "tag", "n_shingles", "one", "two").join(classes, ["one", "two"], "left").drop("one", "two")
+
+
+def similar_documents(docs: DataFrame, n: int = 3, share: tuple[int, int] = (9, 10)) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of every document: the
+    smallest id that links reach from it, itself included.
+
+    Two documents link if their sets of lower-cased word n-grams have a Jaccard
+    similarity of at least ``share``. Texts without words, NULL among them,
+    link with nothing. Repeated rows share a component. A row without an id
+    gets the smallest id it reaches, or NULL. Items are told apart by 64-bit
+    identifiers.
+    """
+    return _families(docs, n, share).select(F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), "n_shingles",
+                                            F.nullif(F.coalesce("first.doc", "doc"), F.lit(NO_ID)).alias("component_id"))
+
+
+def one_of_each_family(docs: DataFrame, n: int = 5, share: tuple[int, int] = (4, 5)) -> DataFrame:
+    """The rows of ``docs`` that have the smallest id of their component, as
+    ``similar_documents`` finds it. Texts without words all stay; of rows with
+    equal id and text one stays."""
+    stay = _families(docs, n, share).filter(F.col("first").isNull() | (F.struct("doc", "tag") == F.col("first"))).select("doc", "tag").distinct()
+    rows = docs.select(*document_key(), F.struct(*docs.columns).alias("_row")).join(stay, ["doc", "tag"])
+    return rows.dropDuplicates(["doc", "tag"]).select("_row.*")
 
 
 def document_families(spark: SparkSession, tables_dir: str) -> DataFrame:
