@@ -5,10 +5,10 @@ construction with bucket pointers, but only as deep as the string length asked
 for and only where a bucket holds more than one suffix:
 
 * The identifier of a string's bucket is made from the identifiers of its
-  parts at later offsets (32, 64, then all 100 bytes), so each refinement
+  parts at later offsets (1, 2, 4 and so on up to all 100 bytes), so each refinement
   reuses the one before, and no text is compared.
 * Strings that start near each other are handled as one run around a common
-  anchor, the 32-byte gram of the string with the smallest identifier. Equal
+  anchor, the 24-byte gram of the string with the smallest identifier. Equal
   strings have equal anchors. A run whose anchor's bucket has no second member
   is finished; a run that occurs earlier as a whole is removed as a whole.
 * Only runs that agree in part are cut into shorter runs and refined again,
@@ -27,13 +27,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.llm.storage import document_key, stored, table
+from tickbars.llm.storage import discard, document_key, stored, table
 from tickbars.llm.textblocks import BYTE_CODES, blocks, joined, scramble, shifted, text_bytes
 
 LENGTH = 100             # bytes of the strings compared
-GRAM = 32                # bytes of an anchor
+GRAM = 24                # bytes of an anchor
 WIDTHS = (LENGTH - GRAM + 1, 8, 1)   # starts in a run, round by round
-STRETCH = 2_000_000      # bytes handled at once in a task
+STRETCH = 400_000        # bytes handled at once in a task
 
 RUN = "core long, whole long, doc long, tag long, lo long, hi long, anchor long"
 NAMES = [x.split()[0] for x in RUN.split(", ")]
@@ -49,17 +49,18 @@ def _stretches(offsets: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
             yield i, j, s, min(s + step, b), min(s + step + 2 * LENGTH, b) if step == STRETCH else b
 
 
-def _bucket_ids(data: np.ndarray) -> dict[int, np.ndarray]:
-    """Bucket identifiers of the strings at each place, by string length."""
-    ids, size = BYTE_CODES[data], 1
-    while size < GRAM:
-        ids = joined(ids, shifted(ids, size))
+def _bucket_ids(data: np.ndarray, lengths: set[int]) -> dict[int, np.ndarray]:
+    """Bucket identifiers, by string length, of the strings at each place
+    where one fits."""
+    ids, size, out = BYTE_CODES[data], 1, {}
+    while True:
+        for length in lengths:
+            if size <= length < 2 * size:
+                out[length] = joined(ids[:len(data) - length + 1], ids[length - size:])
+        if 2 * size > max(lengths):
+            return out
+        ids = joined(ids[:-size], ids[size:])
         size *= 2
-    out = {GRAM: ids}
-    out[2 * GRAM] = joined(ids, shifted(ids, GRAM))
-    for length in {LENGTH, *(LENGTH + 1 - w for w in WIDTHS[1:])}:
-        out[length] = joined(out[2 * GRAM], shifted(out[2 * GRAM], length - 2 * GRAM))
-    return out
 
 
 def _anchors(grams: np.ndarray) -> np.ndarray:
@@ -107,7 +108,7 @@ def _first_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             start = start[start + LENGTH <= end - a]
             if not len(start):
                 continue
-            ids = _bucket_ids(part)
+            ids = _bucket_ids(part, {GRAM, LENGTH})
             anchor, row = _anchors(ids[GRAM])[start], row[start]
             cut = np.flatnonzero((anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1])) + 1
             first, last = np.r_[0, cut], np.r_[cut, len(start)] - 1
@@ -137,25 +138,27 @@ def _shorter_runs(width: int):
                 own = np.flatnonzero((lo >= a) & (lo < b))
                 if not len(own):
                     continue
-                ids = _bucket_ids(data[a:end])
+                ids = _bucket_ids(data[a:end], {LENGTH + 1 - width, LENGTH})
                 core, whole = _runs(ids, width, lo[own] - a, hi[own] - a, anchor[own] - a)
                 base = offsets[row[own]]
                 yield _batch(core, whole, doc[row[own]], tag[row[own]], lo[own] - base, hi[own] - base, anchor[own] - base)
     return cut
 
 
-def _refined(runs: DataFrame, last: bool) -> tuple[DataFrame, DataFrame | None]:
-    """Runs that occur earlier as a whole, and those left to refine."""
+def _refined(runs: DataFrame, last: bool) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """The runs in buckets of several; of these, those that occur earlier as a
+    whole, and those left to refine. ``runs`` is used up."""
     shared = runs.groupBy("core").agg(F.count("*").alias("n")).filter("n > 1").select("core")
     alive = stored(runs.join(shared, "core"), "repeat-buckets")
+    discard(runs)
     first = alive.groupBy("core", "whole").agg(F.min(F.struct("doc", "lo")).alias("first"))
     placed = alive.join(first, ["core", "whole"])
     later = placed.filter(F.struct("doc", "lo") > F.col("first")).select("doc", "tag", "lo", (F.col("hi") + LENGTH).alias("end"))
     if last:
-        return later, None
+        return alive, later, None
     mixed = alive.groupBy("core").agg((F.min("whole") != F.max("whole")).alias("mixed")).filter("mixed").select("core")
     left = placed.filter(F.struct("doc", "lo") <= F.col("first")).join(mixed, "core")
-    return later, left.select("doc", "tag", F.struct("lo", "hi", "anchor").alias("run"))
+    return alive, later, left.select("doc", "tag", F.struct("lo", "hi", "anchor").alias("run"))
 
 
 def _without(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,12 +204,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     runs = stored(texts.mapInArrow(_first_runs, RUN), "repeat-runs")
     found = []
     for width in WIDTHS[1:]:
-        later, left = _refined(runs, last=False)
+        alive, later, left = _refined(runs, last=False)
         found.append(stored(later, "repeat-spans"))
         left = left.groupBy("doc", "tag").agg(F.collect_list("run").alias("runs"))
         cut = texts.join(left, ["doc", "tag"]).select("doc", "tag", "text", "runs").mapInArrow(_shorter_runs(width), RUN)
         runs = stored(cut, "repeat-runs")
-    found.append(_refined(runs, last=True)[0])
+        discard(alive)
+    alive, later, _ = _refined(runs, last=True)
+    found.append(stored(later, "repeat-spans"))
+    discard(alive)
     spans = found[0].unionByName(found[1]).unionByName(found[2])
     spans = spans.groupBy("doc", "tag").agg(F.collect_list(F.struct("lo", "end")).alias("spans"))
     others = F.struct(F.lit(0).alias("_"), *(c for c in docs.columns if c not in added), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))

@@ -48,8 +48,9 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, dtype=np.uint8) if data else np.zeros(0, np.uint8)), offsets
 
 
-def blocks(offsets: np.ndarray, limit: int = 2_000_000) -> Iterator[tuple[int, int]]:
-    """Row ranges that hold at most ``limit`` bytes, or one longer row."""
+def blocks(offsets: np.ndarray, limit: int = 400_000) -> Iterator[tuple[int, int]]:
+    """Row ranges that hold at most ``limit`` bytes, or one longer row. Arrays
+    of that length stay in a core's cache."""
     i, rows = 0, len(offsets) - 1
     while i < rows:
         j = int(np.searchsorted(offsets, offsets[i] + limit, side="right")) - 1
