@@ -17,78 +17,96 @@ from pyspark.sql import functions as F
 
 from tickbars.llm.graph import components
 from tickbars.llm.similar import links_in_lists
-from tickbars.llm.storage import document_key, stored, table
-from tickbars.llm.textblocks import IS_SPACE, blocks, joined, scramble, shifted, text_bytes
+from tickbars.llm.storage import discard, document_key, stored, table
+from tickbars.llm.textblocks import BYTE_CODES, IS_SPACE, MIX, MIX2, SHIFT, blocks, joined, scramble, shifted, text_bytes
 
 CHARS = 8                # characters of an n-gram
 SHARE = (4, 5)           # Jaccard similarity of linked lines
-BANDS, DEPTH = 7, 4      # a pair at SHARE meets with 97 %, one at 0.9 with 99.9 %
+BANDS, DEPTH = 6, 4      # a pair at SHARE meets with 96 %, one at 0.9 with 99.8 %
 
 ODD = (scramble(np.arange(1, BANDS * DEPTH + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
+#: Powers of an odd number and of its inverse, to compare bytes by their order.
+STEP = np.uint64(0x9E3779B97F4A7C15)
+BACK = np.uint64(pow(int(STEP), -1, 1 << 64))
+
+
+def _powers(of: np.uint64, n: int) -> np.ndarray:
+    return np.r_[np.uint64(1), np.full(n, of)].cumprod(dtype=np.uint64)
+
+
 class Lines:
-    """The lines of a block of texts: place, row, number in the row, and the
-    identifiers of their character n-grams."""
+    """The lines of a block of texts that aren't blank: their row, number in
+    the row and identifier, and where their character n-grams are."""
+
+    powers, inverse = _powers(STEP, 1 << 20), _powers(BACK, 1 << 20)
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
         breaks = np.flatnonzero(data == 10)
-        row_of_break = np.searchsorted(offsets, breaks, side="right") - 1
         rows = np.arange(len(offsets) - 1)
-        self.start = np.r_[offsets[:-1], breaks + 1]
-        self.row = np.r_[rows, row_of_break]
-        order = np.lexsort((self.start, self.row))
-        self.start, self.row = self.start[order], self.row[order]
-        self.end = np.r_[self.start[1:] - 1, offsets[-1]]
-        last = np.r_[self.row[1:] != self.row[:-1], True]
-        self.end[last] = offsets[self.row[last] + 1]
-        first = np.searchsorted(self.row, rows)
-        self.number = np.arange(len(self.row)) - first[self.row]
-        words = np.r_[0, np.cumsum(~IS_SPACE[data])]
-        filled = words[self.end] > words[self.start]
-        self.start, self.end, self.row, self.number = (x[filled] for x in (self.start, self.end, self.row, self.number))
+        start = np.r_[offsets[:-1], breaks + 1]
+        row = np.r_[rows, np.searchsorted(offsets, breaks, side="right") - 1]
+        order = np.lexsort((start, row))
+        start, row = start[order], row[order]
+        last = np.r_[row[1:] != row[:-1], True][:len(row)]
+        end = np.r_[start[1:] - 1, offsets[-1]][:len(row)]
+        end[last] = offsets[row[last] + 1]
+        number = np.arange(len(row)) - np.searchsorted(row, rows)[row]
+        some = np.flatnonzero(end > start)
+        inked = np.logical_or.reduceat(np.r_[~IS_SPACE[data], False], np.stack([start[some], end[some]], axis=1).ravel())[::2] if len(some) else some
+        some = some[inked.astype(bool)]
+        self.row, self.number = row[some], number[some]
+        start, end = start[some], end[some]
+
+        if len(self.powers) <= len(data):
+            Lines.powers, Lines.inverse = _powers(STEP, 2 * len(data)), _powers(BACK, 2 * len(data))
+        total = np.r_[np.uint64(0), np.cumsum(BYTE_CODES[data] * self.powers[:len(data)])]
+        self.ids = scramble((total[end] - total[start]) * self.inverse[start] + (end - start).astype(np.uint64))
 
         # Code points, from the bytes of each character.
-        more = (data & 0xC0) == 0x80
-        point, run = data.astype(np.uint64), np.ones(len(data), bool)
+        chars = np.flatnonzero((data & 0xC0) != 0x80)
+        point = data[chars].astype(np.uint64)
+        wide = np.flatnonzero(data[chars] >= 0xC0)
+        length = np.diff(np.r_[chars, len(data)])[wide]
         for k in (1, 2, 3):
-            run &= shifted(more, k)
-            point += (shifted(data, k).astype(np.uint64) * run) << np.uint64(8 * k)
-        chars = np.flatnonzero(~more)
-        grams, size = scramble(point[chars]), 1
+            own = length > k
+            point[wide[own]] += data[chars[wide[own]] + k].astype(np.uint64) << np.uint64(8 * k)
+        grams, size = point * MIX ^ (point * MIX2 >> SHIFT), 1
         while size < CHARS:
             grams = joined(grams, shifted(grams, size))
             size *= 2
-        at, end = np.searchsorted(chars, self.start), np.searchsorted(chars, self.end)
-        # A line shorter than an n-gram is one item: its characters, padded.
-        short = np.flatnonzero(end - at < CHARS)
-        for k in short.tolist():
-            whole = np.zeros(CHARS, np.uint64)
-            whole[:end[k] - at[k]] = point[chars[at[k]:end[k]]]
-            grams[at[k]] = np.bitwise_xor.reduce(scramble(whole + np.arange(1, CHARS + 1, dtype=np.uint64) * np.uint64(1 << 40)))
-        count = np.maximum(end - at - CHARS + 1, 1)
-        self.bounds = np.r_[0, np.cumsum(count)]
-        take = np.arange(self.bounds[-1]) - np.repeat(self.bounds[:-1] - at, count)
-        self.grams = grams[take]
-        # The order of n-grams and their number tell lines apart.
-        order = scramble(self.grams + (take - np.repeat(at, count)).astype(np.uint64))
-        self.ids = scramble(np.add.reduceat(order, self.bounds[:-1]) + count.astype(np.uint64)) if len(count) else np.zeros(0, np.uint64)
+        self.start = np.searchsorted(chars, start)
+        count = np.searchsorted(chars, end) - self.start
+        # A line shorter than an n-gram is one item: the line itself.
+        short = count < CHARS
+        grams[self.start[short]] = self.ids[short]
+        self.end = self.start + np.maximum(count - CHARS + 1, 1)
+        self.grams = grams
 
     def bands(self, which: np.ndarray) -> np.ndarray:
         """Band keys of the lines ``which``, which is in rising order."""
-        count = np.diff(self.bounds)[which]
-        bounds = np.r_[0, np.cumsum(count)]
-        take = np.arange(bounds[-1]) - np.repeat(bounds[:-1] - self.bounds[:-1][which], count)
-        values = (self.grams[take] >> np.uint64(32)).astype(np.uint32)
-        keys = np.empty((len(which), BANDS), np.uint64)
+        bounds = np.stack([self.start[which], self.end[which]], axis=1).ravel()
+        values = np.r_[self.grams >> np.uint64(32), np.uint64(0)].astype(np.uint32)
+        scaled, keys = np.empty_like(values), np.empty((len(which), BANDS), np.uint64)
         for band in range(BANDS):
             key = np.full(len(which), band + 1, np.uint64)
             for odd in ODD[band * DEPTH:(band + 1) * DEPTH]:
-                key = joined(key, np.minimum.reduceat(values * odd, bounds[:-1]).astype(np.uint64))
+                np.multiply(values, odd, out=scaled)
+                key = joined(key, np.minimum.reduceat(scaled, bounds)[::2].astype(np.uint64))
             keys[:, band] = scramble(key)
         return keys
 
 
+def line_items(column: pa.Array) -> Iterator[np.ndarray]:
+    """Distinct character n-grams of texts of one line each."""
+    data, offsets = text_bytes(column)
+    for i, j in blocks(offsets):
+        lines = Lines(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i])
+        for a, b in zip(lines.start, lines.end, strict=True):
+            yield np.unique(lines.grams[a:b].view(np.int64))
+
+
 def _signed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every line that isn't blank; band keys for one of equal lines."""
     for batch in batches:
@@ -107,25 +125,6 @@ def _signed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["line", "doc", "tag", "number", "keys"])
 
 
-def _items(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """N-grams of the lines asked for beside each text."""
-    for batch in batches:
-        data, offsets = text_bytes(batch.column(0))
-        wanted = batch.column(1).to_pylist()
-        for i, j in blocks(offsets):
-            lines = Lines(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i])
-            asked = {(k, number): member for k in range(i, j) for number, member in ((w["number"], w["line"]) for w in wanted[k])}
-            members, items = [], []
-            for k, (row, number) in enumerate(zip((lines.row + i).tolist(), lines.number.tolist(), strict=True)):
-                if (row, number) in asked:
-                    members.append(asked[row, number])
-                    items.append(np.unique(lines.grams[lines.bounds[k]:lines.bounds[k + 1]].view(np.int64)))
-            if members:
-                at = np.r_[0, np.cumsum([len(x) for x in items])].astype(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(members, pa.int64()), pa.ListArray.from_arrays(at, pa.array(np.concatenate(items)))],
-                                                 names=["member", "items"])
-
-
 def _kept_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         text, total = [], []
@@ -159,15 +158,16 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
                    .select("line", "first.at.*", "first.keys"), "distinct-lines")
     lists = known.select(F.explode("keys").alias("list"), F.col("line").alias("member"))
 
-    def sets_of(members: DataFrame) -> DataFrame:
+    def contents_of(members: DataFrame) -> DataFrame:
         asked = (known.join(members.withColumnRenamed("member", "line"), "line").groupBy("doc", "tag")
                  .agg(F.collect_list(F.struct("number", "line")).alias("asked")))
-        return (texts.join(asked, ["doc", "tag"]).select("text", "asked")
-                .mapInArrow(_items, "member long, items array<long>").dropDuplicates(["member"]))
+        split = texts.join(asked, ["doc", "tag"]).select(F.split("text", "\n").alias("lines"), F.explode("asked").alias("asked"))
+        return split.select(F.col("asked.line").alias("member"), F.get("lines", F.col("asked.number").cast("int")).alias("content")).dropDuplicates(["member"])
 
-    roots = components(links_in_lists(lists, sets_of, SHARE))
+    roots = components(links_in_lists(lists, contents_of, line_items, SHARE))
     rooted = lines.drop("keys").join(roots, F.col("line") == F.col("node"), "left").withColumn("root", F.coalesce("root", "line"))
     rooted = stored(rooted.select("root", "doc", "tag", "number"), "rooted-lines")
+    discard(lines, known)
     first = rooted.groupBy("root").agg(F.min(F.struct("doc", "number")).alias("first"), F.count("*").alias("n")).filter("n > 1")
     gone = (rooted.join(first, "root").filter(F.struct("doc", "number") > F.col("first")).groupBy("doc", "tag")
             .agg(F.array_sort(F.collect_set("number")).alias("gone")))

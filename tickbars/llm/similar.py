@@ -17,30 +17,36 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.llm.storage import stored
+from tickbars.llm.storage import discard, stored
 
+#: From a column of contents to each one's distinct items in rising order.
+ItemsOf = Callable[[pa.Array], Iterable[np.ndarray]]
 
-def _differences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For (member, centre, items, centre_items): sizes and differing items."""
-    for batch in batches:
-        own, centre = batch.column(2), batch.column(3)
-        at, other_at = own.offsets.to_numpy(), centre.offsets.to_numpy()
-        items, others = own.values.to_numpy(), centre.values.to_numpy()
-        found = [np.setxor1d(items[at[k]:at[k + 1]], others[other_at[k]:other_at[k + 1]], assume_unique=True) for k in range(batch.num_rows)]
-        ends = np.r_[0, np.cumsum([len(x) for x in found])].astype(np.int32)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array(np.diff(at).astype(np.int64)), pa.array(np.diff(other_at).astype(np.int64)),
-             pa.ListArray.from_arrays(ends, pa.array(np.concatenate(found) if found else np.zeros(0, np.int64)))],
-            names=["member", "centre", "size", "centre_size", "apart"])
 
+def _differences(items_of: ItemsOf):
+    """For (member, centre, content, centre_content): sizes and differing items."""
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, found = [], []
+            for own, centre in zip(items_of(batch.column(2)), items_of(batch.column(3)), strict=True):
+                sizes.append((len(own), len(centre)))
+                found.append(np.setxor1d(own, centre, assume_unique=True))
+            size, centre_size = np.array(sizes, dtype=np.int64).reshape(-1, 2).T
+            ends = np.r_[0, np.cumsum([len(x) for x in found])].astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(size), pa.array(centre_size),
+                 pa.ListArray.from_arrays(ends, pa.array(np.concatenate(found) if found else np.zeros(0, np.int64)))],
+                names=["member", "centre", "size", "centre_size", "apart"])
+    return compare
 
-def links_in_lists(lists: DataFrame, sets_of: Callable[[DataFrame], DataFrame], share: tuple[int, int]) -> DataFrame:
+
+def links_in_lists(lists: DataFrame, contents_of: Callable[[DataFrame], DataFrame], items_of: ItemsOf, share: tuple[int, int]) -> DataFrame:
     """Links (one, other) that join all sets of a list whose Jaccard similarity
     is at least ``share`` (a fraction as two integers), directly or through
     further links.
 
-    ``lists`` has rows (list, member); ``sets_of`` gets a table of members and
-    returns (member, items) with each one's distinct items in rising order.
+    ``lists`` has rows (list, member); ``contents_of`` gets a table of members
+    and returns one row (member, content) for each.
     """
     few, all_ = share[1] - share[0], share[1] + share[0]
 
@@ -54,10 +60,12 @@ def links_in_lists(lists: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
     centre = members.join(weight, "member").groupBy("list").agg(F.max(F.struct("weight", -F.col("member"), "member"))["member"].alias("centre"))
     pairs = stored(members.join(centre, "list").filter("member <> centre").select("member", "centre").distinct(), "pairs")
     needed = pairs.select("member").unionByName(pairs.select(F.col("centre").alias("member"))).distinct()
-    sets = stored(sets_of(needed), "sets")
-    both = pairs.join(sets, "member").join(sets.select(F.col("member").alias("centre"), F.col("items").alias("centre_items")), "centre")
-    compared = stored(both.select("member", "centre", "items", "centre_items").mapInArrow(
-        _differences, "member long, centre long, size long, centre_size long, apart array<long>"), "compared")
+    contents = stored(contents_of(needed), "contents")
+    both = (pairs.join(contents, "member")
+            .join(contents.select(F.col("member").alias("centre"), F.col("content").alias("centre_content")), "centre"))
+    compared = stored(both.select("member", "centre", "content", "centre_content").mapInArrow(
+        _differences(items_of), "member long, centre long, size long, centre_size long, apart array<long>"), "compared")
+    discard(members, pairs, contents)
     near = linked(F.size("apart"), F.col("size"), F.col("centre_size"))
     links = compared.filter(near).select(F.col("member").alias("one"), F.col("centre").alias("other"))
 
@@ -76,10 +84,20 @@ def links_in_lists(lists: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
     led = stored(groups.join(lead, "centre").select("centre", "member", "size", "apart", F.col("lead.member").alias("lead"),
                                                     linked(between, F.col("size"), F.col("lead.size")).alias("near")), "groups")
     links = links.unionByName(led.filter("near AND member <> lead").select(F.col("member").alias("one"), F.col("lead").alias("other")))
-    items = led.select("centre", F.explode("apart").alias("item"), "member", "size", F.size("apart").alias("apart"), "near")
-    loose = items.filter("NOT near").select("centre", "item", F.col("member").alias("one"), F.col("size").alias("one_size"), F.col("apart").alias("one_apart"))
-    # Two sets can only link if their sizes and distances allow it.
-    could = (F.col("one") != F.col("member")) & linked(F.abs(F.col("one_apart") - F.col("apart")), F.col("one_size"), F.col("size"))
-    met = (loose.join(items, ["centre", "item"]).filter(could).groupBy("centre", "one", "member", "one_size", "size", "one_apart", "apart").count()
-           .filter(linked(F.col("one_apart") + F.col("apart") - 2 * F.col("count"), F.col("one_size"), F.col("size"))))
-    return links.unionByName(met.select("one", F.col("member").alias("other")))
+    # Two sets that differ in few items have one in common among the first few
+    # in any order; the rarest come first, so that few sets meet.
+    loose = led.groupBy("centre").agg(F.bool_and("near").alias("done")).filter("NOT done").select("centre")
+    items = stored(led.join(loose, "centre").select("centre", "member", "size", "near", F.explode("apart").alias("item")), "differences")
+    rare = items.groupBy("centre", "item").agg(F.count("*").alias("n"))
+    largest = F.col("size") + F.col("size") * share[1] / share[0]
+    first = (items.join(rare, ["centre", "item"]).groupBy("centre", "member", "size", "near")
+             .agg(F.array_sort(F.collect_list(F.struct("n", "item"))).alias("items"))
+             .select("centre", "member", "near", F.explode(F.slice("items", 1, (largest * few / all_).cast("int") + 1)).alias("i"))
+             .filter("i.n > 1").select("centre", "member", "near", "i.item"))
+    first = stored(first, "differences")
+    met = (first.filter("NOT near").select("centre", "item", F.col("member").alias("one")).join(first, ["centre", "item"])
+           .filter("one <> member AND (near OR one < member)").select("centre", "one", F.col("member").alias("other")).distinct())
+    sides = [led.select("centre", F.col("member").alias(x), F.col("size").alias(x + "_size"), F.col("apart").alias(x + "_apart")) for x in ("one", "other")]
+    between = F.size("one_apart") + F.size("other_apart") - 2 * F.size(F.array_intersect("one_apart", "other_apart"))
+    met = met.join(sides[0], ["centre", "one"]).join(sides[1], ["centre", "other"]).filter(linked(between, F.col("one_size"), F.col("other_size")))
+    return links.unionByName(met.select("one", "other"))

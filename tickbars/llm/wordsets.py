@@ -1,8 +1,8 @@
 """Similarity join of documents on their sets of word n-grams.
 
 A document's n-grams are put in the order of their identifiers, and that order
-is cut into blocks at fixed positions: one more block than the items in which
-two linked sets of this size can differ. Linked sets then agree in at least one
+is cut into blocks at fixed positions: more blocks than the items in which two
+linked sets of this size can differ. Linked sets then agree in at least one
 whole block, so an index of blocks finds every link, and all entries whose
 blocks disagree are skipped unread. Equal sets are joined before, and answers
 within an index list are derived from its most typical set (see ``similar``).
@@ -11,6 +11,7 @@ within an index list are derived from its most typical set (see ``similar``).
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -57,12 +58,15 @@ class Layout:
         self.share = share
         self.from_size = [1]
 
-    def _blocks(self, group: int) -> int:
-        """One more than two linked sets can differ in, if the smaller one is
-        of this size group."""
+    def _blocks(self, group: int) -> tuple[int, int]:
+        """Number of blocks, and spare ones among them. If the smaller of two
+        linked sets is in this group, they agree in more blocks than are spare,
+        so a set with no more empty ones than that needn't list these."""
         good, all_ = self.share
         largest = self._begin(group + 1) - 1
-        return (largest + largest * all_ // good) * (all_ - good) // (all_ + good) + 1
+        apart = (largest + largest * all_ // good) * (all_ - good) // (all_ + good)
+        spare = (apart > 1) + apart // 8
+        return apart + 1 + spare, spare
 
     def _begin(self, group: int) -> int:
         while len(self.from_size) <= group:
@@ -71,15 +75,15 @@ class Layout:
             self.from_size.append(max(int(last * SIZE_STEP), last * self.share[1] // self.share[0]) + 1)
         return self.from_size[group]
 
-    def groups(self, size: int) -> list[tuple[int, int]]:
-        """(group, blocks) that a set of ``size`` is indexed under: its own,
+    def groups(self, size: int) -> list[tuple[int, int, int]]:
+        """(group, blocks, spare) that a set of ``size`` is indexed under: its own,
         and the one below if a linked set could be in there."""
         group = 0
         while self._begin(group + 1) <= size:
             group += 1
-        out = [(group, self._blocks(group))]
+        out = [(group, *self._blocks(group))]
         if group and -(-size * self.share[0] // self.share[1]) < self._begin(group):
-            out.append((group - 1, self._blocks(group - 1)))
+            out.append((group - 1, *self._blocks(group - 1)))
         return out
 
 
@@ -98,11 +102,15 @@ def _indexed(n: int, share: tuple[int, int]):
                 own = []
                 if len(items):
                     if len(items) not in known:
-                        known[len(items)] = [(g, np.linspace(-2.0 ** 63, 2.0 ** 63, k + 1)[1:-1].astype(np.int64), np.arange(k, dtype=np.uint64))
-                                             for g, k in layout.groups(len(items))]
-                    for group, cuts, block in known[len(items)]:
+                        known[len(items)] = [(g, np.linspace(-2.0 ** 63, 2.0 ** 63, k + 1)[1:-1].astype(np.int64), np.arange(k, dtype=np.uint64), spare)
+                                             for g, k, spare in layout.groups(len(items))]
+                    for group, cuts, block, spare in known[len(items)]:
                         ends = np.r_[0, np.searchsorted(items, cuts), len(items)]
-                        own.append(scramble(total[ends[1:]] - total[ends[:-1]] + scramble(block * np.uint64(1000) + np.uint64(group))))
+                        filled = ends[1:] > ends[:-1]
+                        if len(block) - filled.sum() > spare:
+                            filled[:] = True
+                        sums = total[ends[1:]] - total[ends[:-1]] + scramble(block * np.uint64(1000) + np.uint64(group))
+                        own.append(scramble(sums[filled]))
                 keys.append(np.concatenate(own) if own else np.zeros(0, np.uint64))
             at = np.r_[0, np.cumsum([len(k) for k in keys])].astype(np.int32)
             flat = np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
@@ -113,16 +121,6 @@ def _indexed(n: int, share: tuple[int, int]):
     return index
 
 
-def _sets(n: int):
-    def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = list(word_sets(batch.column(1), n))
-            at = np.r_[0, np.cumsum([len(x) for x in found])].astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(at, pa.array(np.concatenate(found) if found else np.zeros(0, np.int64)))],
-                                             names=["member", "items"])
-    return sets
-
-
 def _families(docs: DataFrame, n: int, share: tuple[int, int]) -> DataFrame:
     """``doc``, ``tag``, ``n_shingles`` and ``first``, the smallest (doc, tag)
     of the component, of every document; without words ``first`` is NULL."""
@@ -133,12 +131,11 @@ def _families(docs: DataFrame, n: int, share: tuple[int, int]) -> DataFrame:
     spoken = index.join(classes, ["one", "two"]).filter(F.struct("doc", "tag") == F.col("first"))
     lists = spoken.select(F.explode("keys").alias("list"), F.col("one").alias("member")).distinct()
 
-    def sets_of(members: DataFrame) -> DataFrame:
+    def contents_of(members: DataFrame) -> DataFrame:
         rows = classes.join(members, classes["one"] == members["member"]).select("first.*", "member")
-        return (texts.join(rows, ["doc", "tag"]).select("member", "text")
-                .mapInArrow(_sets(n), "member long, items array<long>").dropDuplicates(["member"]))
+        return texts.join(rows, ["doc", "tag"]).select("member", F.col("text").alias("content")).dropDuplicates(["member"])
 
-    roots = components(links_in_lists(lists, sets_of, share))
+    roots = components(links_in_lists(lists, contents_of, partial(word_sets, n=n), share))
     classes = classes.join(roots, F.col("one") == F.col("node"), "left").select("one", "two", "first", F.coalesce("root", "one").alias("root"))
     smallest = classes.groupBy("root").agg(F.min("first").alias("first"))
     classes = classes.select("one", "two", "root").join(smallest, "root").select("one", "two", "first")
