@@ -164,7 +164,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         split = texts.join(asked, ["doc", "tag"]).select(F.split("text", "\n").alias("lines"), F.explode("asked").alias("asked"))
         return split.select(F.col("asked.line").alias("member"), F.get("lines", F.col("asked.number").cast("int")).alias("content")).dropDuplicates(["member"])
 
-    roots = components(links_in_lists(lists, contents_of, line_items, SHARE))
+    roots = components(links_in_lists(lists, contents_of, line_items, SHARE, complete=False))
     rooted = lines.drop("keys").join(roots, F.col("line") == F.col("node"), "left").withColumn("root", F.coalesce("root", "line"))
     rooted = stored(rooted.select("root", "doc", "tag", "number"), "rooted-lines")
     discard(lines, known)

@@ -30,30 +30,54 @@ END_ID = 1
 DISTRICT = 8192          # pieces of a district on average
 ISLANDS, EPOCHS = 3, 2
 POPULATION, GENERATIONS = 4, 4
-CACHED = 300_000         # words that a task remembers before it starts anew
+CACHED = 1_000_000       # words that a task remembers before it starts anew
 
-SPACES = re.compile(r"[ \t\n\r\x0b\x0c]+")
+#: Plain words without the punctuation after them, and all else between spaces.
+#: Tokenizers that split letters from punctuation give the same ids for these
+#: parts as for the whole text.
+PARTS = re.compile(r"[a-zß-öø-ÿ]++(?=[.,!?]*+(?:[ \n]|\Z))|[^ \t\n\r\x0b\x0c]++")
+PLAIN = re.compile(r"[a-zß-öø-ÿ]+")
 
 
 class WordTokens:
-    """Token ids of texts, word by word, for tokenizers that drop white space."""
+    """Token ids of texts, word by word, for tokenizers that drop white space
+    and case and mark the ends of words."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
         self.seen: dict[str, bytes] = {}
 
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, dtype="<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: set[str]) -> None:
+        """Plain words are encoded together and told apart by their ends."""
+        plain = [w for w in words if PLAIN.fullmatch(w)]
+        other = list(words.difference(plain))
+        for k in range(0, len(plain), 500):
+            part = plain[k:k + 500]
+            ids = self._encode([" ".join(part)])[0]
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) != len(part):
+                other += part
+                continue
+            raw, at = ids.tobytes(), (4 * ends).tolist()
+            self.seen.update(zip(part, (raw[a:b] for a, b in zip([0, *at], at, strict=False)), strict=True))
+        for k in range(0, len(other), 5000):
+            part = other[k:k + 5000]
+            self.seen.update(zip(part, (x.tobytes() for x in self._encode(part)), strict=True))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        split = [SPACES.split(x) for x in texts]
-        new = list({w for ws in split for w in ws}.difference(self.seen))
-        if len(self.seen) + len(new) > CACHED:
+        # Special tokens are told by their case, so such texts keep it.
+        split = [PARTS.findall(x if "<|" in x else x.encode().lower().decode()) for x in texts]
+        if len(self.seen) > CACHED:
             self.seen.clear()
-            new = list({w for ws in split for w in ws})
-        for k in range(0, len(new), 10_000):
-            part = new[k:k + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.seen[word] = np.array(found.ids, dtype="<u4").tobytes()
+        self._learn(set().union(*split).difference(self.seen))
         return [b"".join(map(self.seen.__getitem__, ws)) for ws in split]
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tickbars.llm.storage import table
 
 MARK = "▁"
-CACHED = 300_000  # chunks and pairs that a task remembers before it starts anew
+CACHED = 1_000_000  # chunks and pairs that a task remembers before it starts anew
 
 
 class PieceModel:
@@ -82,7 +82,7 @@ class PieceModel:
         starting: list[list[str]] = [[] for _ in chunk]
         for end, piece in self.found.iter(chunk):
             starting[end + 1 - len(piece)].append(piece)  # longer ones come later
-        dead = 0                       # bit i: no valid rest begins at i
+        dead = 0                       # bit i: no valid pieces end at i or go on from there
         out: list[str] = []
         tried = [len(starting[0])]     # for each place on the way: pieces left to try
         at = 0
@@ -94,7 +94,7 @@ class PieceModel:
                 if not dead >> (at + len(piece)) & 1 and (not out or self.fits(out[-1], piece)):
                     break
             else:
-                # What follows depends on the piece before, so only that way in is dead.
+                # Valid pieces up to a place are always the same, so no other way leads on.
                 dead |= 1 << at
                 tried.pop()
                 if not out:

@@ -40,13 +40,15 @@ def _differences(items_of: ItemsOf):
     return compare
 
 
-def links_in_lists(lists: DataFrame, contents_of: Callable[[DataFrame], DataFrame], items_of: ItemsOf, share: tuple[int, int]) -> DataFrame:
+def links_in_lists(lists: DataFrame, contents_of: Callable[[DataFrame], DataFrame], items_of: ItemsOf, share: tuple[int, int], complete: bool = True) -> DataFrame:
     """Links (one, other) that join all sets of a list whose Jaccard similarity
     is at least ``share`` (a fraction as two integers), directly or through
     further links.
 
     ``lists`` has rows (list, member); ``contents_of`` gets a table of members
-    and returns one row (member, content) for each.
+    and returns one row (member, content) for each. Not ``complete``, only links
+    with a list's centre are returned: enough where each pair meets in several
+    lists, most of them short.
     """
     few, all_ = share[1] - share[0], share[1] + share[0]
 
@@ -68,6 +70,8 @@ def links_in_lists(lists: DataFrame, contents_of: Callable[[DataFrame], DataFram
     discard(members, pairs, contents)
     near = linked(F.size("apart"), F.col("size"), F.col("centre_size"))
     links = compared.filter(near).select(F.col("member").alias("one"), F.col("centre").alias("other"))
+    if not complete:
+        return links
 
     # Where some members are far from the centre, they may still link with others.
     open_ = compared.groupBy("centre", "centre_size").agg(F.count("*").alias("n"), F.bool_and(near).alias("done")).filter("n > 1 AND NOT done")
