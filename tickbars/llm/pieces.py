@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding for merge-type (BPE) models.
 
-A text is cut where no piece can cross: before each run of word marks and
-around characters that the vocabulary lacks. Within such a chunk, all pieces
+A text is cut where no piece can cross: before each run of word marks, between
+letters and most other signs, and around characters that the vocabulary lacks. Within such a chunk, all pieces
 found by an Aho-Corasick automaton are tried longest first, a piece being
 accepted only if merging it with the one before would give the same two pieces
 again; dead ends are remembered in a bitfield and left by stepping back. The
@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.llm.storage import table
+from tickbars.llm.textblocks import small_batches
 
 MARK = "▁"
-CACHED = 1_000_000  # chunks and pairs that a task remembers before it starts anew
+CACHED = 250_000  # chunks and pairs that a task remembers before it starts anew
 
 
 class PieceModel:
@@ -46,8 +47,14 @@ class PieceModel:
             self.surface[i] = bytes([b])
         if any(MARK in p.lstrip(MARK) for p in self.ids):
             raise ValueError("pieces of this model cross words")
-        known = "".join(sorted({c for p in self.ids for c in p} - {MARK}))
-        self.chunks = re.compile(f"{MARK}*[{re.escape(known)}]+|{MARK}+|.", re.DOTALL)
+        # No piece has these letters beside these signs, so texts can be cut there.
+        known = {c for p in self.ids for c in p} - {MARK}
+        letters = {c for c in known if c.isalpha()}
+        beside = {p[i:i + 2] for p in self.ids for i in range(len(p) - 1)}
+        touching = {x for a, b in beside for x, y in ((a, b), (b, a)) if y in letters}
+        inner = known - {c for c in known if not c.isalnum() and c not in touching}
+        letters, inner, known = (f"[{re.escape(''.join(sorted(x)))}]" for x in (letters, inner, known))
+        self.chunks = re.compile(f"{MARK}*{letters}++(?!{inner})|{MARK}*{known}+|{MARK}+|.", re.DOTALL)
         self.pairs: dict[tuple[str, str], bool] = {}
         self.seen: dict[str, bytes] = {}
         self.found = ahocorasick.Automaton()
@@ -148,7 +155,7 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", to: str
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = piece_model(model_file)
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [model.encode(x or "") for x in batch.column(names.index(text)).to_pylist()]
             at = np.zeros(len(found) + 1, np.int32)
             np.cumsum([len(x) // 4 for x in found], out=at[1:])
@@ -166,8 +173,10 @@ def decode_pieces(rows: DataFrame, model_file: str, ids: str = "ids", to: str =
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = piece_model(model_file)
-        for batch in batches:
-            text = [model.decode(x.as_py() or ()) for x in batch.column(names.index(ids))]
+        for batch in small_batches(batches):
+            found = batch.column(names.index(ids)).fill_null([])
+            at, flat = found.offsets.to_numpy(), found.values.to_numpy()
+            text = [model.decode(flat[a:b].tolist()) for a, b in zip(at[:-1], at[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(text, pa.string())], names=[*names, to])
 
     fields = ", ".join(f"`{rows.schema[c].name}` {rows.schema[c].dataType.simpleString()}" for c in names)

@@ -7,7 +7,7 @@ size, so that the memory of a task does not depend on the length of a batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +48,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, dtype=np.uint8) if data else np.zeros(0, np.uint8)), offsets
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, to hold fewer results at a time."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def blocks(offsets: np.ndarray, limit: int = 400_000) -> Iterator[tuple[int, int]]:
     """Row ranges that hold at most ``limit`` bytes, or one longer row. Arrays
     of that length stay in a core's cache."""

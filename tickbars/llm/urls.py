@@ -140,7 +140,9 @@ def best_threshold(covered: DataFrame, steps: int = 200) -> float:
     if not good.sum() or not bad.sum():
         return 0.0
     errors = np.r_[0, np.cumsum(good)] / good.sum() + (bad.sum() - np.r_[0, np.cumsum(bad)]) / bad.sum()
-    cuts = np.r_[binned["bin"].to_numpy(), binned["bin"].to_numpy()[-1] + 1] / steps
+    # A cut lies halfway between the filled bins on its sides.
+    bins = binned["bin"].to_numpy(float)
+    cuts = (np.r_[bins, bins[-1] + 1] + np.r_[bins[0], bins + 1]) / 2 / steps
     best = np.flatnonzero(errors == errors.min())
     return float(cuts[best[len(best) // 2]])
 
