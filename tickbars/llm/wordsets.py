@@ -129,7 +129,7 @@ def _families(docs: DataFrame, n: int, share: tuple[int, int]) -> DataFrame:
     # Equal sets are one class, which its smallest document stands for.
     classes = stored(index.filter("n_shingles > 0").groupBy("one", "two").agg(F.min(F.struct("doc", "tag")).alias("first")), "sets-classes")
     spoken = index.join(classes, ["one", "two"]).filter(F.struct("doc", "tag") == F.col("first"))
-    lists = spoken.select(F.explode("keys").alias("list"), F.col("one").alias("member")).distinct()
+    lists = spoken.select(F.explode("keys").alias("list"), F.col("one").alias("member"))
 
     def contents_of(members: DataFrame) -> DataFrame:
         rows = classes.join(members, classes["one"] == members["member"]).select("first.*", "member")
