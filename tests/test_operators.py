@@ -160,3 +160,21 @@ def test_symbol_clusters_assign_nearest_centre(spark):
     calm = set(got.loc[got.symbol.str[1:].astype(int) % 2 == 1, "cluster"])
     wild = set(got.loc[got.symbol.str[1:].astype(int) % 2 == 0, "cluster"])
     assert len(calm) == 1 and len(wild) == 1 and calm != wild
+
+
+def test_ewma_counts_the_whole_series_for_small_alpha(spark):
+    bars = spark.createDataFrame([("A", f"{i:05d}", 100.0 + (i == 0)) for i in range(900)],
+                                 "symbol string, window_start string, avg_price double")
+    expected = 101.0
+    for _ in range(899):
+        expected = 0.001 * 100 + 0.999 * expected
+    last = series.ewma_prices(bars, 0.001).orderBy("window_start").collect()[-1]
+    assert abs(last["ewma"] - expected) < 1e-9
+
+
+def test_thin_symbols_keep_a_row_without_cluster(spark):
+    from tickbars.operators.clusters import symbol_clusters
+
+    rows = [(s, 0.01 * (i % 5) * (1 + (s == "B"))) for s in "AB" for i in range(40)] + [("C", 0.1)] * 5
+    got = {r["symbol"]: r["cluster"] for r in symbol_clusters(spark.createDataFrame(rows, "symbol string, ret double"), k=2).collect()}
+    assert set(got) == {"A", "B", "C"} and got["C"] is None and got["A"] != got["B"]

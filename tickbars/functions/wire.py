@@ -18,18 +18,18 @@ from tickbars.schemas import WIRE_FIELDS
 # Plain decimal syntax with optional sign, fraction and exponent, or the
 # special values NaN and (signed) Infinity. Anything else is not a number.
 DECIMAL_PATTERN = (r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
-                   r"|NaN|[+-]?Infinity)$")
+                   r"|NaN|[+-]?Infinity)\z")
 
 # The two accepted event-time spellings: ISO-8601 UTC, whole seconds or
 # exactly three fraction digits, with literal T and Z.
 ISO_MILLIS = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
 ISO_SECONDS = "yyyy-MM-dd'T'HH:mm:ssX"
-ISO_MILLIS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z$"
-ISO_SECONDS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+ISO_MILLIS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z\z"
+ISO_SECONDS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
 # Text form of stored times and bar bounds.
 TEXT_TIME = "yyyy-MM-dd HH:mm:ss"
-TEXT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TEXT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def number_or_null(c: Column) -> Column:

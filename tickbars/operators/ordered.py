@@ -48,14 +48,16 @@ def running_product(df: DataFrame, key: str, order: Sequence[str], bucket: Colum
     b = df.withColumn("_bucket", bucket).withColumn("_f", factor)
     w = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    inner = b.withColumn("_in", F.product("_f").over(w))
-    totals = b.groupBy(key, "_bucket").agg(F.product("_f").alias("_bp"))
+    inner = b.withColumn("_in", F.product("_f").over(w)).withColumn("_n", F.count("*").over(w))
+    # The bucket's last running value: another sum of its factors, in another
+    # order, could differ in the last digit.
+    totals = inner.groupBy(key, "_bucket").agg(F.max_by("_in", "_n").alias("_bp"))
     wb = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     prior = totals.select(key, "_bucket",
                           F.coalesce(F.product("_bp").over(wb), F.lit(1.0)).alias("_prior"))
     return (inner.join(prior, [key, "_bucket"], "left")
             .withColumn(name, F.col("_in") * F.col("_prior"))
-            .drop("_bucket", "_f", "_in", "_prior"))
+            .drop("_bucket", "_f", "_in", "_n", "_prior"))
 
 
 def running_max(df: DataFrame, key: str, order: Sequence[str], bucket: Column,

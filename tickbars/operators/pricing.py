@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.operators.joins import broadcast_if_small
 from tickbars.operators.ordered import running_max, running_product
 
 PATH_ORDER = ["step_time", "move_id"]
@@ -22,7 +21,7 @@ def compound_prices(moves: DataFrame, assets: DataFrame, bucket: str = "hour") -
     distinct = moves.dropDuplicates(["move_id"]).where(F.col("step_time").isNotNull())
     path = running_product(distinct, "symbol", PATH_ORDER, F.date_trunc(bucket, "step_time"),
                            1 + F.coalesce(F.col("r"), F.lit(0.0)), "growth")
-    base = broadcast_if_small(assets.select("symbol", "base_price", "supply"))
+    base = assets.select("symbol", "base_price", "supply")
     price = F.col("base_price") * F.col("growth")
     return (path.join(base, "symbol", "left")
             .select("move_id", "symbol", "step_time", "r", price.alias("price"),

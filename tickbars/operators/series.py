@@ -39,27 +39,30 @@ def rolling_volatility(returns: DataFrame, rows: int = 30) -> DataFrame:
                     F.stddev_samp("ret").over(w).alias("volatility"))
 
 
-# Terms older than this many bars weigh (1 - alpha) ** 400 of the newest
-# (about 5e-19 for alpha = 0.1), below double precision, so the sum over the
-# last TAIL bars equals the full recursive average.
-TAIL = 400
+CHUNK = 32  # bars folded at once; keeps the scaled weights within range
 
 
-def ewma_prices(bars: DataFrame, alpha: float = 0.1, tail: int = TAIL) -> DataFrame:
+def ewma_prices(bars: DataFrame, alpha: float = 0.1) -> DataFrame:
     """Exponentially weighted moving average of each symbol's bar averages:
     first = avg_price, then alpha x avg_price + (1 - alpha) x previous.
 
-    Evaluated over a bounded row window (``collect_list`` + ``aggregate``),
-    so it stays a JVM window expression with no Python in the loop.
+    The whole series counts, for any ``alpha`` in (0, 1]. Each chunk of bars is
+    summed with weights scaled to its first bar; only its last value and length
+    are carried to later chunks.
     """
     b = _valid_bars(bars).select("symbol", "window_start", "avg_price")
-    w = Window.partitionBy("symbol").orderBy("window_start")
-    hist = F.collect_list("avg_price").over(w.rowsBetween(-(tail - 1), 0))
-    pos = F.row_number().over(w)
-    staged = b.select("*", hist.alias("h"), pos.alias("pos"))
-    # Horner's scheme over the window, oldest first: acc = (1 - alpha) acc
-    # + alpha x. Starting from the series' first price when the window
-    # reaches back to it gives exactly the recursive average.
-    init = F.when(F.col("pos") == F.size("h"), F.col("h")[0]).otherwise(F.lit(0.0))
-    ewma = F.aggregate("h", init, lambda acc, x: acc * (1.0 - alpha) + x * alpha)
-    return staged.select("symbol", "window_start", "avg_price", ewma.alias("ewma"))
+    if alpha == 1:
+        return b.withColumn("ewma", F.col("avg_price"))
+    keep = F.lit(1.0 - alpha)
+    pos = F.row_number().over(Window.partitionBy("symbol").orderBy("window_start")) - 1
+    b = b.withColumn("_pos", pos).withColumn("_chunk", F.floor(F.col("_pos") / CHUNK)).withColumn("_k", F.col("_pos") % CHUNK)
+    w = Window.partitionBy("symbol", "_chunk").orderBy("_k")
+    # The first price of a series counts in full.
+    x = F.when(F.col("_pos") == 0, F.col("avg_price")).otherwise(F.col("avg_price") * alpha)
+    b = b.withColumn("_in", F.sum(x * F.pow(keep, -F.col("_k"))).over(w) * F.pow(keep, F.col("_k")))
+    ends = b.groupBy("symbol", "_chunk").agg(F.struct(F.max_by("_in", "_k").alias("last"), F.count("*").alias("n")).alias("end"))
+    before = Window.partitionBy("symbol").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.aggregate(F.collect_list("end").over(before), F.lit(0.0), lambda acc, e: acc * F.pow(keep, e["n"]) + e["last"])
+    carry = ends.select("symbol", "_chunk", carried.alias("_carry"))
+    return (b.join(carry, ["symbol", "_chunk"])
+            .select("symbol", "window_start", "avg_price", (F.col("_in") + F.col("_carry") * F.pow(keep, F.col("_k") + 1)).alias("ewma")))

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickbars.operators.joins import broadcast_if_small
 from tickbars.operators.ordered import with_previous
 
 
@@ -95,7 +94,7 @@ def with_market_cap(ticks: DataFrame, assets: DataFrame, keep: tuple[str, ...] =
     Exact symbol match against the asset list; unknown symbols, NULL prices
     and NULL supply give NULL. The asset list is broadcast after a size check.
     """
-    supply = broadcast_if_small(assets.select("symbol", F.col("supply").alias("_supply")))
+    supply = assets.select("symbol", F.col("supply").alias("_supply"))
     return (ticks.join(supply, "symbol", "left")
             .select(*keep, "event_time", "symbol", "price",
                     (F.col("price") * F.col("_supply").cast("double")).alias("market_cap"),
@@ -136,7 +135,7 @@ def symbol_case_variants(ticks: DataFrame) -> DataFrame:
 
 def ticks_before_listing(ticks: DataFrame, assets: DataFrame) -> DataFrame:
     """Ticks dated before their asset's listing time, per symbol."""
-    listed = broadcast_if_small(assets.select("symbol", "listed_at"))
+    listed = assets.select("symbol", "listed_at")
     early = (ticks.where(F.col("event_time").isNotNull()).join(listed, "symbol")
              .where(F.col("event_time") < F.col("listed_at")))
     return (early.groupBy("symbol", "listed_at")

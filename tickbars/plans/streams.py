@@ -18,7 +18,7 @@ from tickbars.operators.ticks import with_market_cap
 from tickbars.plans import ticks as TJ
 from tickbars.plans.inputs import assets, messages, position_columns, table
 from tickbars.schemas import BAR, STORED_TICK
-from tickbars.session import new_work_dir, table_path, use_utc
+from tickbars.session import has_files, new_work_dir, table_path, use_utc
 from tickbars.sources.log import stream_stored_log
 from tickbars.sources.text import scan_delimited
 from tickbars.streaming import sinks
@@ -346,10 +346,9 @@ def stream_upsert_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
         if fresh.isEmpty():
             return
         spark_ = batch.sparkSession
-        try:
+        current = None
+        if has_files(spark_, versions):
             current = latest_version(spark_.read.parquet(versions).where(F.col("batch") < batch_id))
-        except Exception:
-            current = None
         merged = fresh if current is None else merge_keyed(current, fresh)
         merged.write.mode("overwrite").parquet(f"{versions}/batch={batch_id}")
 

@@ -41,6 +41,12 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether the folder exists; a storage error is raised, not taken for no."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of one input table stored as ``<tables_dir>/<name>.parquet``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
