@@ -24,19 +24,21 @@ ItemsOf = Callable[[pa.Array], Iterable[np.ndarray]]
 
 
 def _differences(items_of: ItemsOf):
-    """For (member, centre, content, centre_content): sizes and differing items."""
+    """For (member, centre, keep, content, centre_content): sizes, number of
+    differing items and, to be kept, the items themselves."""
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, found = [], []
-            for own, centre in zip(items_of(batch.column(2)), items_of(batch.column(3)), strict=True):
-                sizes.append((len(own), len(centre)))
-                found.append(np.setxor1d(own, centre, assume_unique=True))
-            size, centre_size = np.array(sizes, dtype=np.int64).reshape(-1, 2).T
+            for keep, own, centre in zip(batch.column(2).to_pylist(), items_of(batch.column(3)), items_of(batch.column(4)), strict=True):
+                apart = np.setxor1d(own, centre, assume_unique=True)
+                sizes.append((len(own), len(centre), len(apart)))
+                found.append(apart if keep else apart[:0])
+            size, centre_size, distance = np.array(sizes, dtype=np.int64).reshape(-1, 3).T
             ends = np.r_[0, np.cumsum([len(x) for x in found])].astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(size), pa.array(centre_size),
+                [*batch.columns[:3], pa.array(size), pa.array(centre_size), pa.array(distance),
                  pa.ListArray.from_arrays(ends, pa.array(np.concatenate(found) if found else np.zeros(0, np.int64)))],
-                names=["member", "centre", "size", "centre_size", "apart"])
+                names=["member", "centre", "keep", "size", "centre_size", "distance", "apart"])
     return compare
 
 
@@ -60,33 +62,42 @@ def links_in_lists(lists: DataFrame, contents_of: Callable[[DataFrame], DataFram
     # The centre is the member that agrees with most others.
     weight = members.groupBy("member").agg(F.sum("n").alias("weight"))
     centre = members.join(weight, "member").groupBy("list").agg(F.max(F.struct("weight", -F.col("member"), "member"))["member"].alias("centre"))
-    pairs = stored(members.join(centre, "list").filter("member <> centre").select("member", "centre").distinct(), "pairs")
+    # Only in lists of three or more is there anything to derive.
+    pairs = stored(members.join(centre, "list").filter("member <> centre")
+                   .groupBy("member", "centre").agg((F.max("n") > 2).alias("keep")), "pairs")
     needed = pairs.select("member").unionByName(pairs.select(F.col("centre").alias("member"))).distinct()
     contents = stored(contents_of(needed), "contents")
     both = (pairs.join(contents, "member")
             .join(contents.select(F.col("member").alias("centre"), F.col("content").alias("centre_content")), "centre"))
-    compared = stored(both.select("member", "centre", "content", "centre_content").mapInArrow(
-        _differences(items_of), "member long, centre long, size long, centre_size long, apart array<long>"), "compared")
+    compared = stored(both.select("member", "centre", F.col("keep") & F.lit(complete), "content", "centre_content").mapInArrow(
+        _differences(items_of), "member long, centre long, keep boolean, size long, centre_size long, distance long, apart array<long>"), "compared")
     discard(members, pairs, contents)
-    near = linked(F.size("apart"), F.col("size"), F.col("centre_size"))
-    links = compared.filter(near).select(F.col("member").alias("one"), F.col("centre").alias("other"))
+    differences = compared
+    near = linked(F.col("distance"), F.col("size"), F.col("centre_size"))
+    links = stored(compared.filter(near).select(F.col("member").alias("one"), F.col("centre").alias("other")), "links")
     if not complete:
+        discard(differences)
         return links
 
     # Where some members are far from the centre, they may still link with others.
+    compared = compared.filter("keep")
     open_ = compared.groupBy("centre", "centre_size").agg(F.count("*").alias("n"), F.bool_and(near).alias("done")).filter("n > 1 AND NOT done")
     groups = compared.join(open_.select("centre", "n"), "centre").select("centre", "member", "size", "apart", "n")
     middle = open_.select("centre", F.col("centre").alias("member"), F.col("centre_size").alias("size"), F.array().cast("array<long>").alias("apart"), "n")
-    groups = stored(groups.unionByName(middle), "groups")
+    groups = together = stored(groups.unionByName(middle), "groups")
+    discard(differences)
     # What most of a group has in common against its centre is moved to the centre.
     common = (groups.select("centre", "n", F.explode("apart").alias("item")).groupBy("centre", "item", "n").count()
               .filter("2 * count > n + 1").groupBy("centre").agg(F.collect_list("item").alias("common")))
     groups = groups.join(common, "centre", "left").withColumn("common", F.coalesce("common", F.array().cast("array<long>")))
-    groups = stored(groups.select("centre", "member", "size", F.array_union(F.array_except("apart", "common"), F.array_except("common", "apart")).alias("apart")), "groups")
+    moved = stored(groups.select("centre", "member", "size", F.array_union(F.array_except("apart", "common"), F.array_except("common", "apart")).alias("apart")), "groups")
+    discard(together)
+    groups = moved
     lead = groups.groupBy("centre").agg(F.min(F.struct((F.size("apart") * all_ - F.col("size") * few).alias("from"), "member", "size", "apart")).alias("lead"))
     between = F.size("apart") + F.size("lead.apart") - 2 * F.size(F.array_intersect("apart", "lead.apart"))
     led = stored(groups.join(lead, "centre").select("centre", "member", "size", "apart", F.col("lead.member").alias("lead"),
                                                     linked(between, F.col("size"), F.col("lead.size")).alias("near")), "groups")
+    discard(moved)
     links = links.unionByName(led.filter("near AND member <> lead").select(F.col("member").alias("one"), F.col("lead").alias("other")))
     # Two sets that differ in few items have one in common among the first few
     # in any order; the rarest come first, so that few sets meet.
