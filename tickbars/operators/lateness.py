@@ -32,7 +32,7 @@ def classify_late(ticks: DataFrame, batch: Column, delay: str = "1 minute",
     before = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_batch.select(
         "batch", (F.max("batch_max").over(before) - F.expr(f"interval {delay}")).alias("w_start"))
-    joined = t.join(marks), "batch"
+    joined = t.join(marks, "batch")
     dropped = F.coalesce(F.col("window.end") <= F.col("w_start"), F.lit(False))
     return joined.withColumn("dropped", dropped)
 
