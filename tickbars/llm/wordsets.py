@@ -4,8 +4,11 @@ A document's n-grams are put in the order of their identifiers, and that order
 is cut into blocks at fixed positions: more blocks than the items in which two
 linked sets of this size can differ. Linked sets then agree in at least one
 whole block, so an index of blocks finds every link, and all entries whose
-blocks disagree are skipped unread. Equal sets are joined before, and answers
-within an index list are derived from its most typical set (see ``similar``).
+blocks disagree are skipped unread. Some blocks more are cut than needed; in
+return each set leaves out its smallest ones, and then its entries in the
+longest lists, where unrelated sets meet. Equal sets are joined before, and
+answers within an index list are derived from its most typical set (see
+``similar``).
 """
 
 from __future__ import annotations
@@ -15,16 +18,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickbars.llm.graph import components
 from tickbars.llm.similar import links_in_lists
-from tickbars.llm.storage import NO_ID, document_key, stored, table
+from tickbars.llm.storage import NO_ID, discard, document_key, stored, table
 from tickbars.llm.textblocks import LOWER, MIX, blocks, joined, scramble, shifted, text_bytes, word_ids, words
 
-INDEX = "doc long, tag long, n_shingles long, one long, two long, keys array<long>"
-SIZE_STEP = 1.5          # ratio of the sizes at which blocks are laid out anew
+INDEX = "doc long, tag long, n_shingles long, one long, two long, keys array<struct<list:long,part:int>>"
+SIZE_STEP = 1.25         # ratio of the sizes at which blocks are laid out anew
 
 
 def word_sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -58,15 +61,17 @@ class Layout:
         self.share = share
         self.from_size = [1]
 
-    def _blocks(self, group: int) -> tuple[int, int]:
-        """Number of blocks, and spare ones among them. If the smaller of two
-        linked sets is in this group, they agree in more blocks than are spare,
-        so a set with no more empty ones than that needn't list these."""
+    def _blocks(self, group: int) -> tuple[int, int, int]:
+        """Number of blocks, and how many of a set's smallest blocks and longest
+        lists may be left out. If the smaller of two linked sets is in this
+        group, they agree in more blocks than both numbers together. Both orders
+        are the same for all sets, so the blocks that come last in them are left
+        in by either set if by one."""
         good, all_ = self.share
         largest = self._begin(group + 1) - 1
         apart = (largest + largest * all_ // good) * (all_ - good) // (all_ + good)
-        spare = (apart > 1) + apart // 8
-        return apart + 1 + spare, spare
+        spare = (apart > 1) + apart // 4
+        return apart + 1 + spare, spare // 2, spare - spare // 2
 
     def _begin(self, group: int) -> int:
         while len(self.from_size) <= group:
@@ -75,8 +80,8 @@ class Layout:
             self.from_size.append(max(int(last * SIZE_STEP), last * self.share[1] // self.share[0]) + 1)
         return self.from_size[group]
 
-    def groups(self, size: int) -> list[tuple[int, int, int]]:
-        """(group, blocks, spare) that a set of ``size`` is indexed under: its own,
+    def groups(self, size: int) -> list[tuple[int, int, int, int]]:
+        """(group, blocks, small ones and long lists to leave out) that a set of ``size`` is indexed under: its own,
         and the one below if a linked set could be in there."""
         group = 0
         while self._begin(group + 1) <= size:
@@ -88,11 +93,12 @@ class Layout:
 
 
 def _indexed(n: int, share: tuple[int, int]):
-    """Size, identifier and index keys of each text's set."""
+    """Size, identifier and index entries of each text's set. An entry's part
+    is twice the number of long lists to leave out, plus one in odd groups."""
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         layout, known = Layout(share), {}
         for batch in batches:
-            size, one, two, keys = [], [], [], []
+            size, one, two, keys, parts = [], [], [], [], [np.zeros(0, np.int32)]
             for items in word_sets(batch.column(2), n):
                 size.append(len(items))
                 total = np.zeros(len(items) + 1, np.uint64)
@@ -102,44 +108,56 @@ def _indexed(n: int, share: tuple[int, int]):
                 own = []
                 if len(items):
                     if len(items) not in known:
-                        known[len(items)] = [(g, np.linspace(-2.0 ** 63, 2.0 ** 63, k + 1)[1:-1].astype(np.int64), np.arange(k, dtype=np.uint64), spare)
-                                             for g, k, spare in layout.groups(len(items))]
-                    for group, cuts, block, spare in known[len(items)]:
+                        known[len(items)] = [(g, np.linspace(-2.0 ** 63, 2.0 ** 63, k + 1)[1:-1].astype(np.int64), np.arange(k, dtype=np.uint64), small, long)
+                                             for g, k, small, long in layout.groups(len(items))]
+                    for group, cuts, block, small, long in known[len(items)]:
                         ends = np.r_[0, np.searchsorted(items, cuts), len(items)]
-                        filled = ends[1:] > ends[:-1]
-                        if len(block) - filled.sum() > spare:
-                            filled[:] = True
-                        sums = total[ends[1:]] - total[ends[:-1]] + scramble(block * np.uint64(1000) + np.uint64(group))
-                        own.append(scramble(sums[filled]))
+                        sums = scramble(total[ends[1:]] - total[ends[:-1]] + scramble(block * np.uint64(1000) + np.uint64(group)))
+                        own.append(sums[np.lexsort((sums, np.diff(ends)))[small:]])
+                        parts.append(np.full(len(own[-1]), 2 * long + group % 2, np.int32))
                 keys.append(np.concatenate(own) if own else np.zeros(0, np.uint64))
             at = np.r_[0, np.cumsum([len(k) for k in keys])].astype(np.int32)
             flat = np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
+            entries = pa.StructArray.from_arrays([pa.array(flat), pa.array(np.concatenate(parts))], names=["list", "part"])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(size, pa.int64()), pa.array(np.array(one, np.uint64).view(np.int64)),
-                 pa.array(np.array(two, np.uint64).view(np.int64)), pa.ListArray.from_arrays(at, pa.array(flat))],
+                 pa.array(np.array(two, np.uint64).view(np.int64)), pa.ListArray.from_arrays(at, entries)],
                 names=["doc", "tag", "n_shingles", "one", "two", "keys"])
     return index
 
 
+def _without_longest(lists: DataFrame) -> DataFrame:
+    """Entries (list, member) that are not alone in their list, without those
+    in each member's longest lists, as many as ``part`` tells."""
+    length = lists.groupBy("list").agg(F.count("*").alias("n")).filter("n > 1")
+    longest_first = Window.partitionBy("member", "part").orderBy(F.desc("n"), "list")
+    return (lists.join(length, "list").withColumn("rank", F.row_number().over(longest_first))
+            .filter(F.col("rank") > F.shiftright("part", 1)).select("list", "member"))
+
+
 def _families(docs: DataFrame, n: int, share: tuple[int, int]) -> DataFrame:
     """``doc``, ``tag``, ``n_shingles`` and ``first``, the smallest (doc, tag)
     of the component, of every document; without words ``first`` is NULL."""
     texts = docs.select(*document_key(), "text")
     index = stored(texts.mapInArrow(_indexed(n, share), INDEX), "sets-index")
+    sets = stored(index.drop("keys"), "sets")
     # Equal sets are one class, which its smallest document stands for.
-    classes = stored(index.filter("n_shingles > 0").groupBy("one", "two").agg(F.min(F.struct("doc", "tag")).alias("first")), "sets-classes")
+    classes = stored(sets.filter("n_shingles > 0").groupBy("one", "two").agg(F.min(F.struct("doc", "tag")).alias("first")), "sets-classes")
     spoken = index.join(classes, ["one", "two"]).filter(F.struct("doc", "tag") == F.col("first"))
-    lists = spoken.select(F.explode("keys").alias("list"), F.col("one").alias("member"))
+    lists = stored(_without_longest(spoken.select(F.col("one").alias("member"), F.inline("keys"))), "sets-lists")
+    discard(index)
 
     def contents_of(members: DataFrame) -> DataFrame:
         rows = classes.join(members, classes["one"] == members["member"]).select("first.*", "member")
         return texts.join(rows, ["doc", "tag"]).select("member", F.col("text").alias("content")).dropDuplicates(["member"])
 
-    roots = components(links_in_lists(lists, contents_of, partial(word_sets, n=n), share))
+    links = links_in_lists(lists, contents_of, partial(word_sets, n=n), share)
+    discard(lists)
+    roots = components(links)
     classes = classes.join(roots, F.col("one") == F.col("node"), "left").select("one", "two", "first", F.coalesce("root", "one").alias("root"))
     smallest = classes.groupBy("root").agg(F.min("first").alias("first"))
     classes = classes.select("one", "two", "root").join(smallest, "root").select("one", "two", "first")
-    return index.select("doc", "tag", "n_shingles", "one", "two").join(classes, ["one", "two"], "left").drop("one", "two")
+    return sets.join(classes, ["one", "two"], "left").drop("one", "two")
 
 
 def similar_documents(docs: DataFrame, n: int = 3, share: tuple[int, int] = (9, 10)) -> DataFrame:
