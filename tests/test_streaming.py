@@ -73,3 +73,74 @@ def test_one_run_keeps_the_late_tick(spark, tmp_path):
                                 available_now=True))
     got = bars_of(scan_delimited(spark, out, BAR).where(F.col("window_start").isNotNull()).collect())
     assert got["09:00"] == (272.25, 10.0, 999.0, 4)
+
+
+class Recorder:
+    """Stands in for a reader or writer: keeps its options and format."""
+
+    def __init__(self, streaming=False):
+        self.isStreaming, self.set, self.ended = streaming, {}, None
+        self.readStream = self.writeStream = self.write = self
+
+    def format(self, name):
+        self.set["format"] = name
+        return self
+
+    def option(self, key, value):
+        self.set[key] = value
+        return self
+
+    def options(self, **pairs):
+        self.set.update(pairs)
+        return self
+
+    def load(self):
+        self.ended = "load"
+        return self
+
+    def save(self):
+        self.ended = "save"
+
+    def start(self):
+        self.ended = "start"
+        return self
+
+
+def test_topic_subscription_options():
+    from tickbars.sources.log import source_kafka
+    reader = source_kafka(Recorder(), "broker:9092", "ticks", min_partitions=12)
+    assert reader.ended == "load"
+    assert reader.set == {"format": "kafka", "kafka.bootstrap.servers": "broker:9092", "subscribe": "ticks",
+                          "startingOffsets": "latest", "failOnDataLoss": "false", "minPartitions": "12"}
+
+
+def test_publishing_waits_for_all_replicas():
+    from tickbars.streaming.sinks import publish_frames
+    table, stream = Recorder(), Recorder(streaming=True)
+    publish_frames(table, "broker:9092", "ticks")
+    publish_frames(stream, "broker:9092", "ticks", "/checkpoints/publish")
+    sent = {"format": "kafka", "kafka.bootstrap.servers": "broker:9092", "topic": "ticks", "kafka.acks": "all"}
+    assert (table.set, table.ended) == (sent, "save")
+    assert (stream.set, stream.ended) == (sent | {"checkpointLocation": "/checkpoints/publish"}, "start")
+
+
+def test_every_message_lands_in_one_of_two_tables(spark, tmp_path):
+    import os
+
+    from tickbars.plans.streams import split_bad_messages
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    split_bad_messages(spark, tables, f"{tmp_path}/ticks", f"{tmp_path}/bad")
+    ticks, bad = spark.read.parquet(f"{tmp_path}/ticks"), spark.read.parquet(f"{tmp_path}/bad")
+    assert ticks.count() + bad.count() == spark.read.parquet(f"{tables}/tick_messages.parquet").count()
+    assert ticks.where("event_time IS NULL OR price IS NULL OR price <= 0").isEmpty() and not bad.isEmpty()
+
+
+def test_compacting_leaves_one_file_for_little_data(spark, tmp_path):
+    from tickbars import catalog
+    from tickbars.schemas import BAR
+    rows = [("2024-01-01 00:00:00", "2024-01-01 00:01:00", f"S{k}", 1.0, 1.0, 1.0, 1) for k in range(40)]
+    spark.createDataFrame(rows, BAR).repartition(10).write.csv(f"{tmp_path}/many")
+    catalog.register_table(spark, "default.small_files", BAR, f"{tmp_path}/many")
+    assert catalog.compact_table(spark, "default.small_files", f"{tmp_path}/few").count() == 40
+    assert len(list((tmp_path / "few").glob("part-*"))) == 1
+    spark.sql("DROP TABLE default.small_files")

@@ -73,10 +73,16 @@ def describe_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame(rows, "position int, col_name string, data_type string")
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under a folder."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(folder).getLength()
+
+
 def compact_table(spark: SparkSession, name: str, new_path: str,
-                  max_records: int = 1_000_000) -> DataFrame:
-    """Rewrite a text table's committed files into few large ones in a new
-    folder, then point the table at it. Fields are copied as text, so every
+                  max_records: int = 1_000_000, file_bytes: int = 128 << 20) -> DataFrame:
+    """Rewrite a text table's committed files into few large ones of about
+    ``file_bytes`` in a new folder, then point the table at it. Fields are copied as text, so every
     row, repeat and NULL survives unchanged; the swap happens only after the
     write has committed."""
     table = spark.table(name)
@@ -84,7 +90,8 @@ def compact_table(spark: SparkSession, name: str, new_path: str,
         F.col("col_name") == "Location").first()["data_type"]
     text = (spark.read.schema(text_schema(table.schema)).options(**CSV_OPTIONS)
             .option("header", False).csv(location))
-    write_csv(text, new_path, max_records=max_records)
+    writers = -(-folder_bytes(spark, location) // file_bytes) or 1
+    write_csv(text, new_path, writers=writers, max_records=max_records)
     spark.sql(f"ALTER TABLE {_q(name)} SET LOCATION '{new_path}'")
     spark.catalog.refreshTable(name)
     return spark.table(name)

@@ -25,12 +25,12 @@ def bar_aggregates(price: str = "price", symbol: str = "symbol") -> list[Column]
     """
     return [F.avg(price).alias("avg_price"), F.min(price).alias("min_price"),
             F.max(price).alias("max_price"),
-            F.count(symbol).cast("int").alias("trade_count")]
+            F.count(symbol).alias("trade_count")]
 
 
 def flatten_bars(bars: DataFrame, count_name: str = "trade_count",
                  count_type: str = "int", extra: tuple[str, ...] = ()) -> DataFrame:
-    """Window struct to text bounds, count narrowed or widened, fixed order.
+    """Window struct to text bounds, the 64-bit count as asked, fixed order.
 
     ``("records", "bigint")`` gives the second stored layout.
     """
@@ -84,7 +84,7 @@ def ohlc_bars(ticks: DataFrame, duration: str = "1 minute") -> DataFrame:
         as_text_time(F.col("window.start")).alias("window_start"),
         as_text_time(F.col("window.end")).alias("window_end"),
         "symbol", F.col("first.price").alias("open_price"), "min_price", "max_price",
-        F.col("last.price").alias("close_price"), "avg_price", "trade_count")
+        F.col("last.price").alias("close_price"), "avg_price", F.col("trade_count").cast("int"))
 
 
 def gap_filled_bars(bars: DataFrame, step: str = "1 minute") -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tickbars.functions.wire import parse_ticks
 from tickbars.operators import lateness as L
 from tickbars.operators import quality as Q
-from tickbars.operators.bars import window_bars
 from tickbars.operators.ticks import with_market_cap
 from tickbars.plans import ticks as TJ
 from tickbars.plans.inputs import assets, messages, position_columns, table
@@ -38,19 +37,25 @@ def _read_bars(spark: SparkSession, path: str) -> DataFrame:
 
 def run_bar_files_job(messages_stream: DataFrame, out: str, checkpoint: str,
                       interval: str | None = "10 seconds", available_now: bool = False,
-                      max_records: int = 10_000):
+                      max_records: int = 10_000, writers: int = 1):
     """The main streaming job: closed one-minute bars appended as headerless
     CSV, at most ``max_records`` rows per file, restartable from
-    ``checkpoint``. Live use: a Kafka source and the 10-second timer."""
+    ``checkpoint``. Live use: a Kafka source and the 10-second timer. The few
+    bars that close in a trigger go through ``writers`` tasks, so that not
+    every state partition leaves a small file."""
     return sinks.sink_csv(bar_stream(messages_stream), out, checkpoint, interval=interval,
-                          available_now=available_now, max_records=max_records)
+                          available_now=available_now, max_records=max_records, writers=writers)
+
+
+#: Writing tasks where one trigger closes the bars of a whole log.
+REPLAY_WRITERS = 8
 
 
 def stream_ticks_to_bar_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole log in one trigger; the sink then holds the closed bars."""
     work = new_work_dir(spark, "bar-files-job")
     sinks.finish(run_bar_files_job(_log_stream(spark, tables_dir), f"{work}/out",
-                                   f"{work}/checkpoint", available_now=True))
+                                   f"{work}/checkpoint", available_now=True, writers=REPLAY_WRITERS))
     return _read_bars(spark, f"{work}/out")
 
 
@@ -74,9 +79,12 @@ STREAM_TICKS_TO_BAR_FILES_SQL = _without_w(STREAM_TICKS_TO_BAR_FILES_SQL)
 
 
 def _versions_writer(path: str):
+    """Keep each batch's changed bars, then print all of them in full."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .parquet(f"{path}/batch={batch_id}"))
+        version = f"{path}/batch={batch_id}"
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(version)
+        changed = batch.sparkSession.read.schema(batch.schema).parquet(version)
+        changed.show(sinks.ALL_ROWS, truncate=False)
     return write
 
 
@@ -89,7 +97,7 @@ def _last_versions(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_live_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Update mode: each batch's changed bars are logged by batch id; the
+    """Update mode: each batch's changed bars are printed and kept by batch id; the
     result is the last version of every bar."""
     work = new_work_dir(spark, "live-bars")
     sinks.finish(sinks.sink_batches(bar_stream(_log_stream(spark, tables_dir)),
@@ -374,13 +382,19 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean ticks to one table, bad messages with a reason to another;
     returns the quarantined rows read back."""
     work = new_work_dir(spark, "quarantine")
+    split_bad_messages(spark, tables_dir, f"{work}/ticks", f"{work}/quarantined")
+    return spark.read.parquet(f"{work}/quarantined")
+
+
+def split_bad_messages(spark: SparkSession, tables_dir: str, ticks_path: str, bad_path: str) -> None:
+    """Write every message of the log to exactly one of two tables: parsed
+    ticks, or position, raw text and the reason why it is no usable tick."""
     keep = position_columns()[:2] + [F.col("value").cast("string").alias("text")]
     parsed = parse_ticks(messages(spark, tables_dir), keep).withColumnRenamed("text", "value")
     marked = Q.quarantine_reason(parsed)
-    marked.write.partitionBy("reason").parquet(f"{work}/split")
-    split = spark.read.parquet(f"{work}/split")
-    return (split.where(F.col("reason").isNotNull())
-            .select("kpartition", "msg_offset", "value", "reason"))
+    marked.where(F.col("reason").isNull()).drop("value", "reason").write.parquet(ticks_path)
+    (marked.where(F.col("reason").isNotNull()).select("kpartition", "msg_offset", "value", "reason")
+     .write.parquet(bad_path))
 
 
 QUARANTINE_BAD_MESSAGES_SQL = TJ.with_parsed("""
