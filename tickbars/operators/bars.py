@@ -91,28 +91,25 @@ def gap_filled_bars(bars: DataFrame, step: str = "1 minute") -> DataFrame:
     """A regular per-symbol series: every minute from a symbol's first to its
     last bar. Missing minutes repeat the last known average price.
 
-    The minute grid is generated per symbol with ``sequence``/``explode``
-    (a narrow step, no join), then the carried price is a
-    ``last(..., ignorenulls)`` window per symbol. A symbol's series holds one
-    row per minute of the span, so a partition is bounded by time, not by
-    tick volume.
+    Each bar is repeated up to the next bar of its symbol, so the bars are
+    read once and nothing is joined. A symbol's series holds one row per
+    minute of the span, so a partition is bounded by time, not by tick volume.
     """
-    b = (bars.where(F.col("symbol").isNotNull())
-         .withColumn("ws", text_time_or_null(F.col("window_start"))))
-    span = b.groupBy("symbol").agg(F.min("ws").alias("lo"), F.max("ws").alias("hi"))
-    grid = span.select("symbol", F.explode(F.sequence("lo", "hi", F.expr(f"interval {step}")))
-                       .alias("ws"))
-    joined = grid.join(b, ["symbol", "ws"], "left")
-    w = Window.partitionBy("symbol").orderBy("ws").rowsBetween(Window.unboundedPreceding, 0)
-    carried = F.last("avg_price", ignorenulls=True).over(w)
-    filled = F.col("window_start").isNull()
-    return joined.select(
-        as_text_time(F.col("ws")).alias("window_start"),
-        as_text_time(F.col("ws") + F.expr(f"interval {step}")).alias("window_end"),
+    by_time = Window.partitionBy("symbol").orderBy("ws")
+    interval = F.expr(f"interval {step}")
+    b = (bars.withColumn("ws", text_time_or_null(F.col("window_start")))
+         .where(F.col("symbol").isNotNull() & F.col("ws").isNotNull())
+         .withColumn("carried", F.last("avg_price", ignorenulls=True)
+                     .over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
+         .withColumn("until", F.greatest("ws", F.lead("ws").over(by_time) - interval)))
+    series = b.withColumn("at", F.explode(F.sequence("ws", "until", interval)))
+    filled = F.col("at") > F.col("ws")
+    return series.select(
+        as_text_time(F.col("at")).alias("window_start"),
+        as_text_time(F.col("at") + interval).alias("window_end"),
         "symbol",
-        F.when(filled, carried).otherwise(F.col("avg_price")).alias("avg_price"),
-        F.when(filled, carried).otherwise(F.col("min_price")).alias("min_price"),
-        F.when(filled, carried).otherwise(F.col("max_price")).alias("max_price"),
+        *[F.when(filled, F.col("carried")).otherwise(F.col(c)).alias(c)
+          for c in ("avg_price", "min_price", "max_price")],
         F.when(filled, F.lit(0)).otherwise(F.col("trade_count")).cast("int").alias("trade_count"),
         filled.alias("filled"))
 
