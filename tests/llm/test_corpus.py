@@ -107,6 +107,20 @@ def test_repeated_lines(spark):
     assert found[2]["removed_lines"] == [0, 1]
 
 
+def test_near_copies_in_a_family_of_template_lines(spark):
+    """Lines of one template are too far apart to link, but each has a near copy."""
+    rng = random.Random(8)
+    start = "the job that copies the tables of the night to the other site has ended, see the record "
+    end = " for what it did, how long it took and which of the tables were left out because they had not changed"
+    texts = [start + "".join(rng.choice("abcdefghijklmnop") for _ in range(24)) + end for _ in range(200)]
+    texts += [t.replace("how long", "how lang") for t in texts]
+    sets = [{t[k:k + 8] for k in range(len(t) - 7)} for t in texts]
+    root = components(len(sets), [(a, b) for a in range(len(sets)) for b in range(a) if len(sets[a] & sets[b]) * 5 >= len(sets[a] | sets[b]) * 4])
+    assert root == [*range(200), *range(200)]
+    found = by_id(lines.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [i for i in range(len(texts)) if not found[i]["removed_lines"]] == list(range(200))
+
+
 def test_packing_keeps_every_token(docs, rows):
     cut = packing.token_pieces(docs.select("doc_id", "text"), WORD_FILE)
     model, ids = Tokenizer.from_file(WORD_FILE), {}

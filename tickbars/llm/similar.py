@@ -42,15 +42,13 @@ def _differences(items_of: ItemsOf):
     return compare
 
 
-def links_in_lists(lists: DataFrame, contents_of: Callable[[DataFrame], DataFrame], items_of: ItemsOf, share: tuple[int, int], complete: bool = True) -> DataFrame:
+def links_in_lists(lists: DataFrame, contents_of: Callable[[DataFrame], DataFrame], items_of: ItemsOf, share: tuple[int, int]) -> DataFrame:
     """Links (one, other) that join all sets of a list whose Jaccard similarity
     is at least ``share`` (a fraction as two integers), directly or through
     further links.
 
     ``lists`` has rows (list, member); ``contents_of`` gets a table of members
-    and returns one row (member, content) for each. Not ``complete``, only links
-    with a list's centre are returned: enough where each pair meets in several
-    lists, most of them short.
+    and returns one row (member, content) for each.
     """
     few, all_ = share[1] - share[0], share[1] + share[0]
 
@@ -69,15 +67,12 @@ def links_in_lists(lists: DataFrame, contents_of: Callable[[DataFrame], DataFram
     contents = stored(contents_of(needed), "contents")
     both = (pairs.join(contents, "member")
             .join(contents.select(F.col("member").alias("centre"), F.col("content").alias("centre_content")), "centre"))
-    compared = stored(both.select("member", "centre", F.col("keep") & F.lit(complete), "content", "centre_content").mapInArrow(
+    compared = stored(both.select("member", "centre", "keep", "content", "centre_content").mapInArrow(
         _differences(items_of), "member long, centre long, keep boolean, size long, centre_size long, distance long, apart array<long>"), "compared")
     discard(members, pairs, contents)
     differences = compared
     near = linked(F.col("distance"), F.col("size"), F.col("centre_size"))
     links = stored(compared.filter(near).select(F.col("member").alias("one"), F.col("centre").alias("other")), "links")
-    if not complete:
-        discard(differences)
-        return links
 
     # Where some members are far from the centre, they may still link with others.
     compared = compared.filter("keep")
