@@ -6,12 +6,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tickbars.llm import licenses, lines, packing, pieces, quality, repeats, shards, urls, vectors, wordsets
+from tickbars.llm.textblocks import text_bytes
 
 SCHEMA = "doc_id long, text string, lang string, n_bytes long, score string"
 WORD_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -121,6 +123,16 @@ def test_near_copies_in_a_family_of_template_lines(spark):
     assert [i for i in range(len(texts)) if not found[i]["removed_lines"]] == list(range(200))
 
 
+def test_lines_just_similar_enough_share_a_band():
+    rng = random.Random(9)
+    texts = []
+    for _ in range(4000):
+        line = [rng.choice("abcdefghijklmnopqrstuvwxyz0123456789") for _ in range(187)]
+        texts += ["".join(line), "".join(line[:80] + [c.upper() if c.isalpha() else "#" for c in line[80:93]] + line[93:])]
+    keys = lines.Lines(*text_bytes(pa.array(texts))).bands(np.arange(len(texts)))
+    assert (keys[::2] == keys[1::2]).any(axis=1).mean() > 0.968
+
+
 def test_packing_keeps_every_token(docs, rows):
     cut = packing.token_pieces(docs.select("doc_id", "text"), WORD_FILE)
     model, ids = Tokenizer.from_file(WORD_FILE), {}

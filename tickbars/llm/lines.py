@@ -22,7 +22,7 @@ from tickbars.llm.textblocks import BYTE_CODES, IS_SPACE, MIX, MIX2, SHIFT, bloc
 
 CHARS = 8                # characters of an n-gram
 SHARE = (4, 5)           # Jaccard similarity of linked lines
-BANDS, DEPTH = 6, 4      # a pair at SHARE meets with 96 %, one at 0.9 with 99.8 %
+BANDS, DEPTH = 7, 4      # a pair at SHARE meets with 97.5 %, one at 0.9 with 99.9 %
 
 ODD = (scramble(np.arange(1, BANDS * DEPTH + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
