@@ -210,6 +210,30 @@ def test_vectors_link_by_exact_cosine(spark):
     assert (got <= most).all() and got.sum() >= 0.9 * most.sum() and (found["n_links"].loc[900:] == 0).all()
 
 
+def test_large_groups_of_vectors_are_compared_in_blocks(spark, monkeypatch):
+    """One ball of close vectors, one vector many times, and others around them."""
+    rng = np.random.default_rng(7)
+    middle = rng.normal(size=16)
+    middle /= np.linalg.norm(middle)
+    x = np.concatenate([middle + rng.normal(size=(900, 16)) * 0.01, middle + rng.normal(size=(150, 16)) * 0.12, np.tile(rng.normal(size=16), (700, 1))])
+    compare = vectors._links
+
+    def bounded(cosine):
+        links = compare(cosine)
+
+        def checked(key, pdf):
+            assert len(pdf) <= 300
+            return links(key, pdf)
+        return checked
+
+    monkeypatch.setattr(vectors, "BLOCK", 100)
+    monkeypatch.setattr(vectors, "_links", bounded)
+    found = vectors.link_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, v array<double>"), "v").toPandas().sort_values("vec_id")
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    got, most = found["n_links"].to_numpy(), (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    assert (got <= most).all() and got.sum() >= 0.95 * most.sum() and (got[1050:] == 699).all()
+
+
 def test_pieces_equal_the_library(docs, rows):
     model = sentencepiece.SentencePieceProcessor(model_file=PIECE_FILE)
     found = by_id(pieces.decode_pieces(pieces.encode_pieces(docs, PIECE_FILE), PIECE_FILE))

@@ -4,6 +4,8 @@ Unit vectors are projected on random Gaussian directions and cut into cells;
 vectors in the same cell of all directions of a table are compared exactly.
 Vectors within half the angle of a cell's first vector link with each other
 for certain. Such a ball is counted, not compared, however many it holds.
+Equal vectors count as one, and buckets are compared in blocks of bounded size,
+a pair of blocks at a time, so that no task has to hold a whole bucket.
 """
 
 from __future__ import annotations
@@ -24,7 +26,8 @@ COSINE = 0.9
 CELL = 2.0               # cell width on unit vectors
 CROWD = 50.0             # unrelated vectors that share a vector's bucket, about
 RECALL = 0.97            # chance that a pair just at COSINE shares a bucket
-BLOCK = 2048             # vectors compared at once
+BLOCK = 2048             # vectors of a block, about
+PAIRS = 1 << 17          # links whose buckets are compared at once
 
 
 def _same_cell(distance: float) -> float:
@@ -75,36 +78,32 @@ def _bucketed(directions: int, tables: int):
                 keys[own] = mixed
             flat = np.concatenate(units) if units else np.zeros(0)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(good)), pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), pa.array(flat)),
+                [batch.column(0).take(pa.array(good)), batch.column(2).take(pa.array(good)), pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), pa.array(flat)),
                  pa.ListArray.from_arrays((np.arange(len(good) + 1) * tables).astype(np.int32), pa.array(keys.ravel()))],
-                names=["row", "unit", "keys"])
+                names=["row", "copies", "unit", "keys"])
     return bucket
 
 
 def _links(cosine: float):
     def links(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        """Links inside one bucket, but for those that an earlier table has and
-        those inside a ball: counts by row, and pairs of balls."""
-        which = key[0]
-        pdf = pdf.sort_values(["ball", "row"], ignore_index=True)
-        units, keys = np.stack(pdf["unit"]), np.stack(pdf["keys"])[:, :which]
-        balls, n = pdf["ball"].to_numpy(), len(pdf)
-        count, pairs = np.zeros(n, np.int64), set()
-        for i in range(0, n, BLOCK):
-            for j in range(i, n, BLOCK):
-                a, b = slice(i, min(i + BLOCK, n)), slice(j, min(j + BLOCK, n))
-                if balls[a][0] == balls[b][-1]:
-                    continue
-                x, y = np.nonzero((units[a] @ units[b].T >= cosine) & (balls[a][:, None] != balls[b][None, :]))
-                x, y = x + i, y + j
-                own = x < y
-                x, y = x[own], y[own]
-                new = ~(keys[x] == keys[y]).any(axis=1)
-                x, y = x[new], y[new]
-                np.add.at(count, x, 1)
-                np.add.at(count, y, 1)
-                if len(x):
-                    pairs.update(map(tuple, np.unique(np.stack([balls[x], balls[y]], axis=1), axis=0).tolist()))
+        """Links inside one block (side 0) or between two (sides 1 and 2), but
+        for those that an earlier table has and those inside a ball: counts by
+        row, and pairs of balls."""
+        units, keys = np.stack(pdf["unit"]), np.stack(pdf["keys"])[:, :key[0]]
+        balls, copies, side = (pdf[c].to_numpy() for c in ("ball", "copies", "side"))
+        count, pairs = np.zeros(len(pdf), np.int64), set()
+        one, other = np.flatnonzero(side < 2), np.flatnonzero(side != 1)
+        near = (units[one] @ units[other].T >= cosine) & (balls[one][:, None] != balls[other][None, :])
+        x, y = np.nonzero(near if side[0] else np.triu(near, 1))
+        x, y = one[x], other[y]
+        for i in range(0, len(x), PAIRS):
+            a, b = x[i:i + PAIRS], y[i:i + PAIRS]
+            new = ~(keys[a] == keys[b]).any(axis=1)
+            a, b = a[new], b[new]
+            np.add.at(count, a, copies[b])
+            np.add.at(count, b, copies[a])
+            if len(a):
+                pairs.update(map(tuple, np.unique(np.stack([balls[a], balls[b]], axis=1), axis=0).tolist()))
         some = np.flatnonzero(count)
         found = pd.DataFrame({"row": pdf["row"].to_numpy()[some], "n": count[some], "one": -1, "other": -1})
         tied = pd.DataFrame(sorted(pairs), columns=["one", "other"], dtype="int64").assign(row=-1, n=0)
@@ -112,6 +111,25 @@ def _links(cosine: float):
     return links
 
 
+def _block_pairs(balls: DataFrame) -> DataFrame:
+    """Which vectors to compare: (row, which, key, pair, side) for each pair of
+    blocks that a vector is in. A ball of more than a block has blocks of its
+    own, which are never paired with each other."""
+    large = balls.groupBy("ball").agg(F.count("*").alias("n")).filter(F.col("n") > BLOCK).select("ball", F.col("ball").alias("crowd"))
+    placed = (balls.select("row", "ball", "keys").join(large, "ball", "left")
+              .select("row", "ball", F.coalesce("crowd", F.lit(-1)).alias("crowd"), F.posexplode("keys").alias("which", "key")))
+    # A bucket within one ball has nothing left to compare.
+    crowds = (placed.groupBy("which", "key", "crowd").agg(F.min("ball").alias("low"), F.max("ball").alias("high"), F.ceil(F.count("*") / BLOCK).alias("blocks"))
+              .groupBy("which", "key").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.collect_list(F.struct("crowd", "blocks")).alias("crowds"))
+              .filter("low < high").select("which", "key", "crowds"))
+    own = F.expr("struct(crowd, pmod(xxhash64(row), filter(crowds, c -> c.crowd = crowd)[0].blocks) AS part)")
+    others = F.expr("""flatten(transform(filter(crowds, c -> c.crowd <> crowd OR crowd = -1),
+                                         c -> transform(sequence(0L, c.blocks - 1), p -> struct(c.crowd AS crowd, p AS part))))""")
+    return (placed.join(crowds, ["which", "key"]).select("row", "which", "key", own.alias("own"), F.explode(others).alias("with"))
+            .select("row", "which", "key", F.xxhash64(F.least("own", "with"), F.greatest("own", "with")).alias("pair"),
+                    F.when(F.col("own") == F.col("with"), 0).when(F.col("own") < F.col("with"), 1).otherwise(2).alias("side")))
+
+
 def link_vectors(vectors: DataFrame, vector: str, cosine: float = COSINE) -> DataFrame:
     """Add ``n_links`` (other rows at this cosine or above) and ``component``
     (a number that rows joined by links share) to every row.
@@ -122,28 +140,27 @@ def link_vectors(vectors: DataFrame, vector: str, cosine: float = COSINE) -> Dat
     """
     names = [c for c in vectors.columns if c not in {"n_links", "component"}]
     rows = stored(vectors.select(*names).withColumn("_row", F.monotonically_increasing_id()), "vectors")
-    directions, tables = table_plan(rows.count(), cosine)
-    placed = stored(rows.select(F.col("_row").alias("row"), F.col(vector)).mapInArrow(
-        _bucketed(directions, tables), "row long, unit array<double>, keys array<long>"), "vector-buckets")
+    distinct = stored(rows.groupBy(F.col(vector).alias("vector")).agg(F.min("_row").alias("row"), F.count("*").alias("copies")), "distinct-vectors")
+    directions, tables = table_plan(distinct.count(), cosine)
+    placed = stored(distinct.select("row", "vector", "copies").mapInArrow(
+        _bucketed(directions, tables), "row long, copies long, unit array<double>, keys array<long>"), "vector-buckets")
     centre = placed.groupBy(F.col("keys")[0].alias("key")).agg(F.min("row").alias("centre"))
     centres = centre.join(placed.select(F.col("row").alias("centre"), F.col("unit").alias("middle")), "centre")
     near = F.aggregate(F.zip_with("unit", "middle", lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
     half = math.cos(math.acos(cosine) / 2) + 1e-9
     balls = (placed.withColumn("key", F.col("keys")[0]).join(centres, "key")
-             .select("row", "unit", "keys", F.when(near >= half, F.col("centre")).otherwise(F.col("row")).alias("ball")))
+             .select("row", "copies", "unit", "keys", F.when(near >= half, F.col("centre")).otherwise(F.col("row")).alias("ball")))
     balls = stored(balls, "vector-balls")
-    spread = balls.select(F.posexplode("keys").alias("which", "key"), "row", "unit", "keys", "ball")
-    # A bucket within one ball has nothing left to compare.
-    mixed = spread.groupBy("which", "key").agg((F.min("ball") != F.max("ball")).alias("mixed")).filter("mixed").select("which", "key")
-    found = stored(spread.join(mixed, ["which", "key"]).groupBy("which", "key").applyInPandas(
+    found = stored(balls.join(_block_pairs(balls), "row").groupBy("which", "key", "pair").applyInPandas(
         _links(cosine), "row long, n long, one long, other long"), "vector-links")
-    inside = balls.groupBy("ball").agg((F.count("*") - 1).alias("inside"))
+    inside = balls.groupBy("ball").agg((F.sum("copies") - 1).alias("inside"))
     roots = components(found.filter("one >= 0").select("one", "other")).withColumnRenamed("node", "ball")
     counts = found.filter("row >= 0").groupBy("row").agg(F.sum("n").alias("outside"))
     linked = (balls.select("row", "ball").join(inside, "ball").join(roots, "ball", "left").join(counts, "row", "left")
-              .select(F.col("row").alias("_row"), (F.col("inside") + F.coalesce("outside", F.lit(0))).alias("n_links"),
+              .select("row", (F.col("inside") + F.coalesce("outside", F.lit(0))).alias("n_links"),
                       F.coalesce("root", "ball").alias("component")))
-    return (rows.join(linked, "_row", "left")
+    linked = distinct.join(linked, "row").select(F.col("vector").alias("_vector"), "n_links", "component")
+    return (rows.join(linked, F.col(vector) == F.col("_vector"), "left")
             .select(*names, F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "_row").alias("component")))
 
 
