@@ -198,6 +198,33 @@ def test_url_rules_and_model(spark):
     assert [(r["host"], r["path"], r["rule"]) for r in found if r["url"] in (None, "no url")] == [("", "", None)] * 2
 
 
+def test_url_scores_are_exact_with_many_different_urls(spark):
+    rng = random.Random(10)
+    texts = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz0123456789") for _ in range(30)) for _ in range(8000)]
+    context, gram = [Counter(), Counter()], [Counter(), Counter()]
+    for i, t in enumerate(texts):
+        for k in range(len(t)):
+            for order in range(6):
+                past = t[max(k - order, 0):k].rjust(order, "\0")
+                context[i % 2][past] += 1
+                gram[i % 2][past + t[k]] += 1
+
+    def ratio(t):
+        total = 0.0
+        for k in range(len(t)):
+            chance = [1 / urls.ALPHABET] * 2
+            for order in range(6):
+                past = t[max(k - order, 0):k].rjust(order, "\0")
+                chance = [(gram[c][past + t[k]] + urls.PRIOR * chance[c]) / (context[c][past] + urls.PRIOR) for c in (0, 1)]
+            total += np.log(chance[1] / chance[0])
+        return total / len(t)
+
+    model = urls.url_model(spark.createDataFrame([(t, i % 2 == 1) for i, t in enumerate(texts)], "text string, accepted boolean"))
+    asked = spark.createDataFrame([(t, -1) for t in texts[:50]], "text string, own long")
+    for r in urls.url_ratios(asked, "text", "own", model).collect():
+        assert r["ratio"] == pytest.approx(ratio(r["text"]), abs=1e-4)
+
+
 def test_vectors_link_by_exact_cosine(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(150, 16))

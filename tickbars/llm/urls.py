@@ -23,7 +23,6 @@ RULES = (("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "exa
          ("allow", "com", "/fr/"), ("block", "com", "/de/"))
 
 ORDERS = 5           # characters of context at most
-SLOT_BITS = 18       # counts are kept in 2**SLOT_BITS slots for each class
 PRIOR = 2.0          # weight of the shorter context's estimate
 ALPHABET = 96.0
 UPPER, LOWERED = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -46,12 +45,11 @@ def rule_of(host: Column, path: Column, rules: Sequence[tuple[str, str, str]]) -
 
 
 def _grams(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For contexts of 0 to ORDERS characters: slots of the context and of the
-    context with its next character. Rows begin with an empty past."""
+    """For contexts of 0 to ORDERS characters: identifiers of the context and of
+    the context with its next character. Rows begin with an empty past."""
     at = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
     past = np.zeros(len(data), np.uint64)
     codes = data.astype(np.uint64) + np.uint64(1)
-    shift = np.uint64(64 - SLOT_BITS)
     for order in range(ORDERS + 1):
         if order:
             back = np.zeros(len(data), np.uint64)
@@ -60,57 +58,65 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray,
             past = (past + back * MIX2) * MIX
             past ^= past >> SHIFT
         seed = past + np.uint64(order + 1)
-        yield (seed * MIX) >> shift, ((seed ^ codes * MIX2) * MIX) >> shift
+        yield seed * MIX, (seed ^ codes * MIX2) * MIX
 
 
 def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of one task: a row for each slot in use."""
-    counts = np.zeros((2, 2, 1 << SLOT_BITS), np.int64)
+    """Counts by block: how often rejected and accepted URLs have a string."""
     for batch in batches:
         data, offsets = text_bytes(batch.column(0))
         accepted = np.asarray(batch.column(1).to_pylist(), dtype=bool)
         for i, j in blocks(offsets):
             part, at = data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i]
             own = np.repeat(accepted[i:j], np.diff(at))
-            for context, gram in _grams(part, at):
-                for side in (0, 1):
-                    counts[side, 0] += np.bincount(context[own == side], minlength=1 << SLOT_BITS)
-                    counts[side, 1] += np.bincount(gram[own == side], minlength=1 << SLOT_BITS)
-    flat = counts.reshape(4, -1)
-    used = np.flatnonzero(flat.any(axis=0))
-    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (used, *flat[:, used])],
-                                     names=["slot", "c0", "g0", "c1", "g1"])
-
-
-def url_model(covered: DataFrame) -> np.ndarray:
-    """Counts [class, context or gram, slot] over all rows of ``covered``
-    (text, accepted). The table has a fixed size, so it can go to every task."""
-    names = ["c0", "g0", "c1", "g1"]
-    rows = (covered.mapInArrow(_count_grams, "slot long, c0 long, g0 long, c1 long, g1 long")
-            .groupBy("slot").agg(*(F.sum(n).alias(n) for n in names)).toPandas())
-    model = np.zeros((4, 1 << SLOT_BITS), np.float32)
-    model[:, rows["slot"].to_numpy(np.int64)] = rows[names].to_numpy(np.float32).T
-    return model.reshape(2, 2, -1)
-
-
-def _ratios(data: np.ndarray, offsets: np.ndarray, own: np.ndarray, model: np.ndarray) -> np.ndarray:
+            for grams in _grams(part, at):
+                for ids in grams:
+                    found, place = np.unique(ids, return_inverse=True)
+                    good = np.bincount(place[own], minlength=len(found))
+                    every = np.bincount(place, minlength=len(found))
+                    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(every - good), pa.array(good)],
+                                                     names=["gram", "rejected", "accepted"])
+
+
+def url_model(covered: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Identifiers of all contexts and grams of ``covered`` (text, accepted) in
+    rising order, and their counts [class, place]. The table grows with the
+    distinct strings of up to ORDERS + 1 characters, and goes to every task."""
+    rows = (covered.mapInArrow(_count_grams, "gram long, rejected long, accepted long")
+            .groupBy("gram").agg(F.sum("rejected").alias("rejected"), F.sum("accepted").alias("accepted")).toArrow())
+    grams = rows["gram"].to_numpy().view(np.uint64)
+    order = np.argsort(grams)
+    return grams[order], np.stack([rows[n].to_numpy()[order] for n in ("rejected", "accepted")]).astype(np.float32)
+
+
+def _counts(model: tuple[np.ndarray, np.ndarray], ids: np.ndarray) -> np.ndarray:
+    """Counts [class, place] of these identifiers, 0 for those not in the model."""
+    grams, counts = model
+    if not len(grams):
+        return np.zeros((2, len(ids)), np.float32)
+    at = np.minimum(np.searchsorted(grams, ids), len(grams) - 1)
+    return counts[:, at] * (grams[at] == ids)
+
+
+def _ratios(data: np.ndarray, offsets: np.ndarray, own: np.ndarray, model: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """Mean log-likelihood ratio, accepted over rejected, of each row. ``own``
     is 1 or 0 for rows that the counts of that class include, which are taken
     out once, and -1 for others."""
     chance = np.full((2, len(data)), 1 / ALPHABET)
     mine = np.repeat(own, np.diff(offsets))
     for context, gram in _grams(data, offsets):
+        contexts, grams = _counts(model, context), _counts(model, gram)
         for side in (0, 1):
             out = mine == side
-            n = np.maximum(model[side, 0][context] - out, 0)
-            k = np.minimum(np.maximum(model[side, 1][gram] - out, 0), n)
+            n = np.maximum(contexts[side] - out, 0)
+            k = np.minimum(np.maximum(grams[side] - out, 0), n)
             chance[side] = (k + PRIOR * chance[side]) / (n + PRIOR)
     total = np.zeros(len(data) + 1)
     np.cumsum(np.log(chance[1]) - np.log(chance[0]), out=total[1:])
     return (total[offsets[1:]] - total[offsets[:-1]]) / np.maximum(np.diff(offsets), 1)
 
 
-def url_ratios(rows: DataFrame, text: str, own: str, model: np.ndarray) -> DataFrame:
+def url_ratios(rows: DataFrame, text: str, own: str, model: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """Add ``ratio`` to rows; ``own`` as in ``_ratios``. Empty text has 0."""
     names = rows.columns
     shared = rows.sparkSession.sparkContext.broadcast(model)
