@@ -178,6 +178,29 @@ def test_quality_statistics_and_held_out_verdicts(spark, docs, rows):
     assert sum(kept[i]["kept"] for i in range(200, 300)) >= 95 and not any(kept[i]["kept"] for i in range(300, 360))
 
 
+def test_quality_scores_with_many_different_ngrams(spark):
+    """Rare n-grams keep their own counts beside very many others."""
+    rng = random.Random(11)
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=600)) for _ in range(1500)] + ["".join(rng.choices("0123#$%", k=600)) for _ in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    ratios = quality.likelihood_ratios(docs, np.arange(1000))
+    plain = np.zeros(20)
+    for size in quality.SIZES:
+        raw, good = Counter(), Counter()
+        for i, t in enumerate(texts):
+            grams = [t[k:k + size] for k in range(len(t) - size + 1)]
+            raw.update(grams)
+            good.update(grams if i < 1000 else [])
+        prior = quality.PRIOR * ratios.shape[1]
+        scale = (raw.total() + prior) / (good.total() + prior)
+        for i, t in enumerate(texts[1500:]):
+            plain[i] += sum(np.log((good[g] + quality.PRIOR) / (raw[g] + quality.PRIOR) * scale)
+                            for g in (t[k:k + size] for k in range(len(t) - size + 1)))
+    plain /= sum(600 - size + 1 for size in quality.SIZES)
+    found = by_id(quality.quality_scores(docs.filter("doc_id >= 1500"), ratios, statistics=False))
+    assert np.abs(plain - [found[i]["score"] for i in range(1500, 1520)]).max() < 0.25
+
+
 def test_licence_expressions_and_notices(spark):
     assert licenses.postfix("MIT or Apache-2.0 and (GPL-2.0 with Classpath)") == ["mit", "apache-2.0", "gpl-2.0", "classpath", "with", "and", "or"]
     assert licenses.postfix("MIT and or") == licenses.postfix("(MIT") == []
