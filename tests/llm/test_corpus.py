@@ -12,6 +12,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tickbars.llm import licenses, lines, packing, pieces, quality, repeats, shards, urls, vectors, wordsets
 from tickbars.llm.textblocks import text_bytes
 
@@ -76,6 +77,15 @@ def test_repeated_strings(docs, rows):
         assert found[i]["n_spans"] == len(re.findall(b"\x01+", gone.tobytes()))
 
 
+def test_only_characters_cut_in_two_go_with_a_repeated_string(spark):
+    """The texts are made up: the last byte of é and ĩ is the same, so the
+    repeated string starts within them; U+FFFD stands in the input."""
+    passage = "".join(random.Random(12).choices("abcdefgh ", k=150))
+    texts = ["one\ufffdé" + passage + " end", "two\ufffdĩ" + passage + "-two"]
+    found = by_id(corpus_pipeline.without_repeated_strings(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ""))
+    assert [found[i]["text"] for i in (0, 1)] == [texts[0], "two\ufffd-two"]
+
+
 @pytest.mark.parametrize("n, share", [(3, (9, 10)), (5, (4, 5))])
 def test_similar_documents(docs, rows, n, share):
     def items(text):

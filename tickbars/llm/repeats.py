@@ -161,33 +161,38 @@ def _refined(runs: DataFrame, last: bool) -> tuple[DataFrame, DataFrame, DataFra
     return alive, later, left.select("doc", "tag", F.struct("lo", "hi", "anchor").alias("run"))
 
 
-def _without(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Take the listed spans out of each text."""
-    for batch in batches:
-        data, offsets = text_bytes(batch.column(1))
-        spans = batch.column(2)
-        at = np.r_[0, np.cumsum(spans.value_lengths().fill_null(0).to_numpy())]
-        lo, end = (x.to_numpy(zero_copy_only=False) for x in spans.flatten().flatten())
-        removed, runs, kept = [], [], []
-        for k in range(batch.num_rows):
-            text = data[offsets[k]:offsets[k + 1]]
-            if at[k] == at[k + 1]:
-                removed.append(0)
-                runs.append(0)
-                kept.append(text.tobytes())
-                continue
-            edge = np.zeros(len(text) + 1, np.int32)
-            np.add.at(edge, lo[at[k]:at[k + 1]], 1)
-            np.add.at(edge, end[at[k]:at[k + 1]], -1)
-            gone = np.cumsum(edge[:-1]) > 0
-            removed.append(int(gone.sum()))
-            runs.append(int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()))
-            kept.append(text[~gone].tobytes())
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(kept, pa.binary())],
-                                         names=["_row", "n_removed", "n_spans", "kept_bytes"])
-
-
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def _without(whole_characters: bool):
+    def without(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Take the listed spans out of each text."""
+        for batch in batches:
+            data, offsets = text_bytes(batch.column(1))
+            spans = batch.column(2)
+            at = np.r_[0, np.cumsum(spans.value_lengths().fill_null(0).to_numpy())]
+            lo, end = (x.to_numpy(zero_copy_only=False) for x in spans.flatten().flatten())
+            removed, runs, kept = [], [], []
+            for k in range(batch.num_rows):
+                text = data[offsets[k]:offsets[k + 1]]
+                if at[k] == at[k + 1]:
+                    removed.append(0)
+                    runs.append(0)
+                    kept.append(text.tobytes())
+                    continue
+                edge = np.zeros(len(text) + 1, np.int32)
+                np.add.at(edge, lo[at[k]:at[k + 1]], 1)
+                np.add.at(edge, end[at[k]:at[k + 1]], -1)
+                gone = np.cumsum(edge[:-1]) > 0
+                removed.append(int(gone.sum()))
+                runs.append(int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()))
+                if whole_characters:
+                    char = np.cumsum((text & 0xC0) != 0x80)
+                    gone = (np.bincount(char, weights=gone) > 0)[char]
+                kept.append(text[~gone].tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(kept, pa.binary())],
+                                             names=["_row", "n_removed", "n_spans", "kept_bytes"])
+    return without
+
+
+def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
     """Remove every byte covered by a 100-byte string that starts earlier: in a
     document with a smaller ``doc_id``, or further ahead in the same one.
 
@@ -196,7 +201,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     the texts as given and never cross documents. NULL text counts as empty. A
     row without an id comes after all others. Rows that share an id are one
     document's versions: of equal strings at the same place neither is earlier.
-    Columns named like a result are replaced.
+    Columns named like a result are replaced. With ``whole_characters``,
+    ``kept_bytes`` also lacks the rest of characters that lost some bytes.
     """
     added = {"text", "n_bytes", "n_removed", "n_spans", "kept_bytes"}
     key = document_key()
@@ -218,7 +224,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     others = F.struct(F.lit(0).alias("_"), *(c for c in docs.columns if c not in added), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
     rows = docs.select(*key, others.alias("_row"), "text")
     rows = rows.join(spans, ["doc", "tag"], "left").select("_row", "text", "spans")
-    kept = rows.mapInArrow(_without, f"_row {rows.schema['_row'].dataType.simpleString()}, n_removed long, n_spans long, kept_bytes binary")
+    kept = rows.mapInArrow(_without(whole_characters), f"_row {rows.schema['_row'].dataType.simpleString()}, n_removed long, n_spans long, kept_bytes binary")
     return kept.select("_row.*", "n_removed", "n_spans", "kept_bytes").drop("_")
 
 
