@@ -7,7 +7,7 @@ from tests.compare import data_dir, diff, duck
 from tickbars.plans import pricing, stored, streams, ticks
 
 # Jobs that replay the log hour by hour run one streaming query per hour.
-SLOW = {"stream_final_bars", "stream_upsert_bars"}
+SLOW = {"stream_final_bars", "stream_upsert_bars", "stream_price_alerts", "stream_silence_alerts"}
 
 
 def _jobs():

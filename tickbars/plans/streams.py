@@ -20,7 +20,7 @@ from tickbars.schemas import BAR, STORED_TICK
 from tickbars.session import has_files, new_work_dir, table_path, use_utc
 from tickbars.sources.log import stream_stored_log
 from tickbars.sources.text import scan_delimited
-from tickbars.streaming import sinks
+from tickbars.streaming import alerts, sinks
 from tickbars.streaming.bars import bar_stream, stored_tick_layout
 from tickbars.streaming.replay import hourly_slice, replay, stage_slices
 
@@ -318,6 +318,53 @@ WHERE kept > 0 AND w + INTERVAL 1 MINUTE <= (SELECT max(event_time) FROM t) - IN
 STREAM_FINAL_BARS_SQL = TJ.with_parsed(HOURLY_CTE + _FINAL_SELECT)
 
 
+def _replay_alerts(spark: SparkSession, tables_dir: str, find) -> DataFrame:
+    """The alerts that ``find`` makes of the ticks of the hourly replay."""
+    work = new_work_dir(spark, "alerts")
+    schema = table(spark, tables_dir, "tick_messages").schema
+    replay(spark, _replay_hours(spark, tables_dir, work), schema,
+           lambda src: alerts.start_alerts(spark, find(parse_ticks(src)), f"{work}/out", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/out")
+
+
+def stream_price_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every five percent that a symbol's bar average moved since its last
+    alert, from final bars of the log delivered by the hour."""
+    return _replay_alerts(spark, tables_dir, alerts.price_alerts)
+
+
+# Bars of a symbol in turn, each with the price at the alert before it.
+STREAM_PRICE_ALERTS_SQL = TJ.with_parsed(HOURLY_CTE + f"""
+, b AS (SELECT symbol, window_start, avg_price, row_number() OVER (PARTITION BY symbol ORDER BY window_start) AS n
+        FROM ({_FINAL_SELECT}) WHERE symbol IS NOT NULL AND avg_price > 0 AND isfinite(avg_price)),
+steps AS (
+  SELECT symbol, window_start, avg_price, n, avg_price AS reference, NULL::DOUBLE AS reference_price, 0.0::DOUBLE AS change
+  FROM b WHERE n = 1
+  UNION ALL
+  SELECT symbol, window_start, avg_price, n, CASE WHEN abs(change) >= 0.05 THEN avg_price ELSE reference_price END,
+         reference_price, change
+  FROM (SELECT b.*, s.reference AS reference_price, round(b.avg_price / s.reference - 1, 6) AS change
+        FROM steps s JOIN b ON b.symbol = s.symbol AND b.n = s.n + 1))
+SELECT symbol, window_start, reference_price, avg_price, change FROM steps WHERE abs(change) >= 0.05
+""").replace("WITH ", "WITH RECURSIVE ", 1)
+
+
+def stream_silence_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every half hour or more without a bar of a symbol, from final bars of
+    the log delivered by the hour, as soon as the watermark shows it."""
+    return _replay_alerts(spark, tables_dir, alerts.silence_alerts)
+
+
+STREAM_SILENCE_ALERTS_SQL = TJ.with_parsed(HOURLY_CTE + f"""
+, b AS (SELECT symbol, window_end, avg_price, CAST(window_end AS TIMESTAMP) AS over,
+               lead(CAST(window_start AS TIMESTAMP)) OVER (PARTITION BY symbol ORDER BY window_start) AS next
+        FROM ({_FINAL_SELECT}) WHERE symbol IS NOT NULL)
+SELECT symbol, window_end AS silent_since, avg_price FROM b
+WHERE (next IS NULL OR next >= over + INTERVAL 30 MINUTE)
+  AND over + INTERVAL 30 MINUTE <= (SELECT max(event_time) FROM t) - INTERVAL 1 MINUTE
+""")
+
+
 def restart_bar_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two runs of the appending bar job on one checkpoint, split at the
     midpoint of broker time; the sink must equal one uninterrupted run's."""
