@@ -4,7 +4,7 @@ same tables, at the smallest scale and on the copy with odd rows."""
 import pytest
 
 from tests.compare import data_dir, diff, duck
-from tickbars.plans import pricing, stored, streams, ticks
+from tickbars.plans import history, pricing, stored, streams, ticks
 
 # Jobs that replay the log hour by hour run one streaming query per hour.
 SLOW = {"stream_final_bars", "stream_upsert_bars", "stream_price_alerts", "stream_silence_alerts"}
@@ -12,7 +12,7 @@ SLOW = {"stream_final_bars", "stream_upsert_bars", "stream_price_alerts", "strea
 
 def _jobs():
     out = []
-    for mod in (ticks, stored, pricing, streams):
+    for mod in (ticks, stored, pricing, streams, history):
         for name in dir(mod):
             if name.endswith("_SQL") and hasattr(mod, name[:-4].lower()):
                 job = name[:-4].lower()

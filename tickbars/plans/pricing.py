@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickbars.operators import pricing as P
+from tickbars.operators import risk
 from tickbars.plans.inputs import assets, table
 
 
@@ -40,3 +41,8 @@ SELECT d.symbol, d.dd AS max_drawdown,
        d.step_time AS trough_time
 FROM d
 """
+
+
+def value_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol, how far its price may fall or rise over its next 100 moves."""
+    return risk.value_at_risk(table(spark, tables_dir, "price_moves"))
