@@ -8,6 +8,7 @@ future paths from its histogram.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -41,15 +42,14 @@ def return_histogram(moves: DataFrame) -> DataFrame:
 
 
 def _quantiles(moves: int, paths: int):
-    def draw(bins: pd.DataFrame) -> pd.DataFrame:
-        bins = bins.sort_values(["sign", "growth"])
-        symbol, n = bins["symbol"].iloc[0], bins["n"].to_numpy()
-        growth, sign = bins["growth"].fillna(0.0).to_numpy(), bins["sign"].to_numpy()
+    def draw(symbol: str, bins: list) -> dict:
+        sign, growth, n = np.array(bins, dtype=np.float64).T       # by sign, then growth; NaN where the sign is 0
+        growth, n = np.nan_to_num(growth), n.astype(np.int64)
         ends = np.cumsum(n)
         total = int(ends[-1])
         atoms = np.repeat(np.arange(len(n)), n) if total <= AT_ONCE else None
         rng = np.random.default_rng(zlib.crc32(symbol.encode()))
-        logs, signs = np.zeros(paths), np.ones(paths, np.int64)
+        logs, signs = np.zeros(paths), np.ones(paths)
         for _ in range(moves):
             one = rng.integers(0, total, paths)
             one = atoms[one] if atoms is not None else np.searchsorted(ends, one, side="right")
@@ -58,8 +58,13 @@ def _quantiles(moves: int, paths: int):
                 signs *= sign[one]
         factors = np.sort(signs * np.exp(logs))
         found = {q: factors[int(np.ceil(share * paths)) - 1] for q, share in QUANTILES.items()}
-        return pd.DataFrame([{"symbol": symbol, "n": total, **found}])
-    return draw
+        return {"symbol": symbol, "n": total, **found}
+
+    def draw_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for symbol, bins in zip(batch["symbol"], batch["bins"], strict=True):
+                yield pd.DataFrame([draw(symbol, [tuple(b.values()) for b in bins])])
+    return draw_all
 
 
 def value_at_risk(price_moves: DataFrame, moves: int = MOVES, paths: int = PATHS) -> DataFrame:
@@ -73,6 +78,7 @@ def value_at_risk(price_moves: DataFrame, moves: int = MOVES, paths: int = PATHS
     """
     distinct = price_moves.distinct().where(F.abs("r") < float("inf"))
     columns = ", ".join(f"{q} double" for q in QUANTILES)
-    # Histograms are small but take long, so they aren't put together in few tasks.
+    histograms = return_histogram(distinct).groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct("sign", "growth", "n"))).alias("bins"))
+    # Histograms are small but take long, so each task gets few of them.
     tasks = int(price_moves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return return_histogram(distinct).repartition(tasks, "symbol").groupBy("symbol").applyInPandas(_quantiles(moves, paths), f"symbol string, n long, {columns}")
+    return histograms.repartition(tasks).mapInPandas(_quantiles(moves, paths), f"symbol string, n long, {columns}")
