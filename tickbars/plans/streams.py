@@ -17,10 +17,10 @@ from tickbars.operators.ticks import with_market_cap
 from tickbars.plans import ticks as TJ
 from tickbars.plans.inputs import assets, messages, position_columns, table
 from tickbars.schemas import BAR, STORED_TICK
-from tickbars.session import has_files, new_work_dir, table_path, use_utc
+from tickbars.session import new_work_dir, table_path, use_utc
 from tickbars.sources.log import stream_stored_log
 from tickbars.sources.text import scan_delimited
-from tickbars.streaming import alerts, sinks
+from tickbars.streaming import alerts, changes, sinks
 from tickbars.streaming.bars import bar_stream, stored_tick_layout
 from tickbars.streaming.replay import hourly_slice, replay, stage_slices
 
@@ -78,31 +78,21 @@ def _without_w(sql: str) -> str:
 STREAM_TICKS_TO_BAR_FILES_SQL = _without_w(STREAM_TICKS_TO_BAR_FILES_SQL)
 
 
-def _versions_writer(path: str):
-    """Keep each batch's changed bars, then print all of them in full."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        version = f"{path}/batch={batch_id}"
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(version)
-        changed = batch.sparkSession.read.schema(batch.schema).parquet(version)
-        changed.show(sinks.ALL_ROWS, truncate=False)
-    return write
-
-
-def _last_versions(spark: SparkSession, path: str) -> DataFrame:
-    v = spark.read.parquet(path)
-    cols = [c for c in v.columns if c not in ("batch_id", "batch")]
-    latest = F.max(F.struct("batch_id", *cols))
-    return (v.groupBy("window_start", "symbol").agg(latest.alias("l"))
-            .select(*[F.col("l")[c].alias(c) for c in cols]))
+BAR_KEY = ("window_start", "symbol")
 
 
 def stream_live_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Update mode: each batch's changed bars are printed and kept by batch id; the
-    result is the last version of every bar."""
+    """Update mode: each batch's changed bars are kept and printed; the result
+    is the last version of every bar."""
     work = new_work_dir(spark, "live-bars")
-    sinks.finish(sinks.sink_batches(bar_stream(_log_stream(spark, tables_dir)),
-                                    _versions_writer(f"{work}/versions"), f"{work}/checkpoint"))
-    return _last_versions(spark, f"{work}/versions")
+    keep = changes.write_changes(f"{work}/table", BAR_KEY)
+
+    def keep_and_print(batch: DataFrame, batch_id: int) -> None:
+        keep(batch, batch_id)
+        sinks.print_rows(batch.sparkSession.read.schema(batch.schema).parquet(f"{work}/table/changes/batch={batch_id}"))
+
+    sinks.finish(sinks.sink_batches(bar_stream(_log_stream(spark, tables_dir)), keep_and_print, f"{work}/checkpoint"))
+    return changes.read_latest(spark, f"{work}/table", BAR_KEY)
 
 
 STREAM_LIVE_BARS_SQL = TJ.PRICE_BARS_SQL
@@ -125,7 +115,7 @@ def stream_bars_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     bars to CSV (append mode, own checkpoint). Returns the CSV rows."""
     work = new_work_dir(spark, "fan-out")
     bars = bar_stream(_log_stream(spark, tables_dir))
-    sinks.fan_out(spark, [
+    sinks.fan_out([
         lambda: sinks.sink_console(bars, available_now=True, checkpoint=f"{work}/console-ck"),
         lambda: sinks.sink_csv(bars, f"{work}/out", f"{work}/csv-ck", available_now=True),
     ])
@@ -386,42 +376,19 @@ RESTART_BAR_STREAM_SQL = TJ.with_parsed(LATE_CTE.replace(
 
 
 def stream_upsert_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Update-mode bars of the hourly replay merged into a keyed bar table
-    after every batch, so late ticks correct stored bars.
-
-    Each batch writes the merged table as a new version named by batch id;
-    a batch replayed after a restart rewrites the same version identically.
-    """
+    """A keyed bar table kept up to date by the hourly replay: every batch
+    writes the bars it changed, so late ticks correct stored bars."""
     work = new_work_dir(spark, "upsert-stream")
     schema = table(spark, tables_dir, "tick_messages").schema
-    versions = f"{work}/table"
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.where((F.col("trade_count") > 0) | F.col("avg_price").isNotNull())
-        if fresh.isEmpty():
-            return
-        spark_ = batch.sparkSession
-        current = None
-        if has_files(spark_, versions):
-            current = latest_version(spark_.read.parquet(versions).where(F.col("batch") < batch_id))
-        merged = fresh if current is None else merge_keyed(current, fresh)
-        merged.write.mode("overwrite").parquet(f"{versions}/batch={batch_id}")
-
+    merge = changes.write_changes(f"{work}/table", BAR_KEY)
     replay(spark, _replay_hours(spark, tables_dir, work), schema,
            lambda src: sinks.sink_batches(bar_stream(src), merge, f"{work}/checkpoint"))
-    return latest_version(spark.read.parquet(versions))
-
-
-def merge_keyed(current: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Fresh bars replace stored ones with the same (window_start, symbol)."""
-    kept = current.join(fresh.select("window_start", "symbol"), ["window_start", "symbol"],
-                        "left_anti")
-    return fresh.select(*current.columns).unionByName(kept)
+    return changes.read_latest(spark, f"{work}/table", BAR_KEY)
 
 
 STREAM_UPSERT_BARS_SQL = TJ.with_parsed(HOURLY_CTE + """
 SELECT window_start, window_end, symbol, avg_price, min_price, max_price, trade_count FROM lb
-WHERE trade_count > 0 OR avg_price IS NOT NULL
+WHERE kept > 0
 """)
 
 
