@@ -6,6 +6,11 @@ a set is known by what it differs in from the centre, and two sets that differ
 from it in disjoint items are as far apart as both distances added up. So all
 their links run through the member nearest to the middle, and only sets that
 share a difference have to be compared with each other, by those differences.
+
+First every set is only compared with its centres, which joins copies and most
+families. Differences are looked at only in lists that still hold sets of several
+components, and not in lists that are long because many sets share a passage:
+sets that are similar also meet in shorter ones.
 """
 
 from __future__ import annotations
@@ -14,9 +19,10 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickbars.llm.graph import components
 from tickbars.llm.storage import discard, stored
 
 #: From a column of contents to each one's distinct items in rising order.
@@ -42,37 +48,63 @@ def _differences(items_of: ItemsOf):
     return compare
 
 
+def _with_centres(members: DataFrame, contents_of: Callable[[DataFrame], DataFrame], items_of: ItemsOf, keep: Column) -> DataFrame:
+    """Every member of a list (list, member, n) compared with the list's centre,
+    once for each centre; the differing items are kept where ``keep`` says so."""
+    # The centre is the member that agrees with most others.
+    weight = members.groupBy("member").agg(F.sum("n").alias("weight"))
+    centre = members.join(weight, "member").groupBy("list").agg(F.max(F.struct("weight", -F.col("member"), "member"))["member"].alias("centre"))
+    pairs = stored(members.join(centre, "list").filter("member <> centre").groupBy("member", "centre").agg(keep.alias("keep")), "pairs")
+    needed = pairs.select("member").unionByName(pairs.select(F.col("centre").alias("member"))).distinct()
+    contents = stored(contents_of(needed), "contents")
+    both = (pairs.join(contents, "member")
+            .join(contents.select(F.col("member").alias("centre"), F.col("content").alias("centre_content")), "centre"))
+    compared = stored(both.select("member", "centre", "keep", "content", "centre_content").mapInArrow(
+        _differences(items_of), "member long, centre long, keep boolean, size long, centre_size long, distance long, apart array<long>"), "compared")
+    discard(pairs, contents)
+    return compared
+
+
+def _undecided(members: DataFrame, tree: DataFrame) -> DataFrame:
+    """What is left of the lists (list, member, part, drop, n) when links have
+    joined many of their members, as ``tree`` says: lists with members of several
+    components. Each member leaves out its ``drop`` longest ones of each part."""
+    def mixed(rows: DataFrame) -> DataFrame:
+        several = rows.groupBy("list").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
+        return rows.drop("n").join(several.select("list", "n"), "list")
+
+    rooted = members.join(tree.withColumnRenamed("node", "member"), "member", "left").withColumn("root", F.coalesce("root", "member"))
+    longest = Window.partitionBy("member", "part").orderBy(F.desc("n"), "list")
+    return mixed(mixed(rooted).withColumn("rank", F.row_number().over(longest)).filter("rank > drop").drop("rank")).select("list", "member", "n")
+
+
 def links_in_lists(lists: DataFrame, contents_of: Callable[[DataFrame], DataFrame], items_of: ItemsOf, share: tuple[int, int]) -> DataFrame:
     """Links (one, other) that join all sets of a list whose Jaccard similarity
     is at least ``share`` (a fraction as two integers), directly or through
     further links.
 
-    ``lists`` has rows (list, member); ``contents_of`` gets a table of members
-    and returns one row (member, content) for each.
+    ``lists`` has rows (list, member, part, drop): similar members are together
+    in more than ``drop`` lists of a part. ``contents_of`` gets a table of
+    members and returns one row (member, content) for each.
     """
     few, all_ = share[1] - share[0], share[1] + share[0]
 
     def linked(apart: Column, size: Column, other: Column) -> Column:
         return apart * all_ <= (size + other) * few
 
+    near = linked(F.col("distance"), F.col("size"), F.col("centre_size"))
     long = lists.groupBy("list").agg(F.count("*").alias("n")).filter("n > 1")
     members = stored(lists.join(long, "list"), "lists")
-    # The centre is the member that agrees with most others.
-    weight = members.groupBy("member").agg(F.sum("n").alias("weight"))
-    centre = members.join(weight, "member").groupBy("list").agg(F.max(F.struct("weight", -F.col("member"), "member"))["member"].alias("centre"))
+    compared = _with_centres(members, contents_of, items_of, F.lit(False))
+    tree = components(compared.filter(near).select(F.col("member").alias("one"), F.col("centre").alias("other")))
+    left = stored(_undecided(members, tree), "lists")
+    discard(members, compared)
+    links = tree.select(F.col("node").alias("one"), F.col("root").alias("other"))
+
     # Only in lists of three or more is there anything to derive.
-    pairs = stored(members.join(centre, "list").filter("member <> centre")
-                   .groupBy("member", "centre").agg((F.max("n") > 2).alias("keep")), "pairs")
-    needed = pairs.select("member").unionByName(pairs.select(F.col("centre").alias("member"))).distinct()
-    contents = stored(contents_of(needed), "contents")
-    both = (pairs.join(contents, "member")
-            .join(contents.select(F.col("member").alias("centre"), F.col("content").alias("centre_content")), "centre"))
-    compared = stored(both.select("member", "centre", "keep", "content", "centre_content").mapInArrow(
-        _differences(items_of), "member long, centre long, keep boolean, size long, centre_size long, distance long, apart array<long>"), "compared")
-    discard(members, pairs, contents)
-    differences = compared
-    near = linked(F.col("distance"), F.col("size"), F.col("centre_size"))
-    links = stored(compared.filter(near).select(F.col("member").alias("one"), F.col("centre").alias("other")), "links")
+    compared = differences = _with_centres(left, contents_of, items_of, F.max("n") > 2)
+    discard(left)
+    links = links.unionByName(stored(compared.filter(near).select(F.col("member").alias("one"), F.col("centre").alias("other")), "links"))
 
     # Where some members are far from the centre, they may still link with others.
     compared = compared.filter("keep")

@@ -23,7 +23,7 @@ from tickbars.llm.similar import links_in_lists
 from tickbars.llm.storage import NO_ID, document_key, stored, table
 from tickbars.llm.textblocks import LOWER, MIX, blocks, joined, scramble, shifted, text_bytes, word_ids, words
 
-INDEX = "doc long, tag long, n_shingles long, one long, two long, keys array<long>"
+INDEX = "doc long, tag long, n_shingles long, one long, two long, keys array<array<long>>, drops array<int>"
 SIZE_STEP = 1.5          # ratio of the sizes at which blocks are laid out anew
 
 
@@ -92,7 +92,7 @@ def _indexed(n: int, share: tuple[int, int]):
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         layout, known = Layout(share), {}
         for batch in batches:
-            size, one, two, keys = [], [], [], []
+            size, one, two, keys, drops = [], [], [], [], []
             for items in word_sets(batch.column(2), n):
                 size.append(len(items))
                 total = np.zeros(len(items) + 1, np.uint64)
@@ -107,17 +107,23 @@ def _indexed(n: int, share: tuple[int, int]):
                     for group, cuts, block, spare in known[len(items)]:
                         ends = np.r_[0, np.searchsorted(items, cuts), len(items)]
                         filled = ends[1:] > ends[:-1]
-                        if len(block) - filled.sum() > spare:
-                            filled[:] = True
+                        # Agreement may lie in empty blocks that the other set leaves out.
+                        spare -= len(block) - filled.sum()
+                        if spare < 0:
+                            spare, filled = 0, np.ones_like(filled)
                         sums = total[ends[1:]] - total[ends[:-1]] + scramble(block * np.uint64(1000) + np.uint64(group))
-                        own.append(scramble(sums[filled]))
-                keys.append(np.concatenate(own) if own else np.zeros(0, np.uint64))
-            at = np.r_[0, np.cumsum([len(k) for k in keys])].astype(np.int32)
-            flat = np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
+                        own.append((scramble(sums[filled]), spare))
+                keys.append([k for k, _ in own])
+                drops.append([spare for _, spare in own])
+            parts = [k for own in keys for k in own]
+            flat = np.concatenate(parts).view(np.int64) if parts else np.zeros(0, np.int64)
+            lists = pa.ListArray.from_arrays(np.r_[0, np.cumsum([len(k) for k in parts])].astype(np.int32), pa.array(flat))
+            at = np.r_[0, np.cumsum([len(own) for own in keys])].astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(size, pa.int64()), pa.array(np.array(one, np.uint64).view(np.int64)),
-                 pa.array(np.array(two, np.uint64).view(np.int64)), pa.ListArray.from_arrays(at, pa.array(flat))],
-                names=["doc", "tag", "n_shingles", "one", "two", "keys"])
+                 pa.array(np.array(two, np.uint64).view(np.int64)), pa.ListArray.from_arrays(at, lists),
+                 pa.array(drops, pa.list_(pa.int32()))],
+                names=["doc", "tag", "n_shingles", "one", "two", "keys", "drops"])
     return index
 
 
@@ -129,7 +135,8 @@ def _families(docs: DataFrame, n: int, share: tuple[int, int]) -> DataFrame:
     # Equal sets are one class, which its smallest document stands for.
     classes = stored(index.filter("n_shingles > 0").groupBy("one", "two").agg(F.min(F.struct("doc", "tag")).alias("first")), "sets-classes")
     spoken = index.join(classes, ["one", "two"]).filter(F.struct("doc", "tag") == F.col("first"))
-    lists = spoken.select(F.explode("keys").alias("list"), F.col("one").alias("member"))
+    parts = spoken.select("one", "drops", F.posexplode("keys").alias("part", "list"))
+    lists = parts.select(F.explode("list").alias("list"), F.col("one").alias("member"), "part", F.col("drops")[F.col("part")].alias("drop"))
 
     def contents_of(members: DataFrame) -> DataFrame:
         rows = classes.join(members, classes["one"] == members["member"]).select("first.*", "member")
