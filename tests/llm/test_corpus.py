@@ -214,7 +214,7 @@ def test_quality_scores_with_many_different_ngrams(spark):
 def test_licence_expressions_and_notices(spark):
     assert licenses.postfix("MIT or Apache-2.0 and (GPL-2.0 with Classpath)") == ["mit", "apache-2.0", "gpl-2.0", "classpath", "with", "and", "or"]
     assert licenses.postfix("MIT and or") == licenses.postfix("(MIT") == []
-    assert licenses.licence_choices("(a or b) and c") == [{"a", "c"}, {"b", "c"}]
+    assert licenses.licence_names("(a or b) and c with d") == {"a", "b", "c-with-d"}
     texts = ["See CC-BY, CC by; cc by", "SPDX-License-Identifier: MIT OR BSD-2-Clause\nAll rights, reserved", "general public licensed", None]
     found = by_id(licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
     assert [tuple(found[i])[1:7] for i in range(4)] == [
@@ -320,3 +320,22 @@ def test_empty_tables_and_missing_values(spark, name):
     assert job(spark.createDataFrame([], SCHEMA)).count() == 0
     odd = [(None, None, None, None, None), (None, "some text " * 20, None, None, None), (1, None, "x", 2, "y"), (1, "some text " * 20, None, 3, None), (1, "some text " * 20, None, 3, None)]
     assert job(spark.createDataFrame(odd, SCHEMA)).count() == (4 if name == "one of each" else 5) or name == "one of each"
+
+
+def test_long_licence_expressions_and_many_tags(spark):
+    """The tags are made up: 40 choices in one expression, and 10,000 tags."""
+    terms = " and ".join(f"(a{k} or b{k})" for k in range(40))
+    texts = [f"SPDX-License-Identifier: {terms}", "SPDX-License-Identifier: MIT\n" * 5000 + "SPDX-License-Identifier: ISC\n" * 5000]
+    found = by_id(licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert found[0]["labels"] == ",".join(sorted(f"{x}{k}" for x in "ab" for k in range(40)))
+    assert found[1]["labels"] == "isc,mit"
+
+
+def test_columns_named_like_results_are_replaced(spark):
+    rows = spark.createDataFrame([(1, "cc by", "https://x.org/en/1", "old", "old", "old", 5)], "doc_id long, text string, url string, labels string, host string, shard string, size long")
+    scanned = licenses.scan_licenses(rows, keep=("doc_id", "labels", "host"))
+    assert scanned.columns.count("labels") == 1 and scanned.first()["labels"] == "cc-by"
+    judged = urls.filter_urls(rows)
+    assert judged.columns.count("host") == 1 and judged.first()["host"] == "x.org"
+    placed = shards.balanced_shards(rows, "size", ["doc_id"], 3)
+    assert placed.columns.count("shard") == 1 and placed.first()["shard"] == 1

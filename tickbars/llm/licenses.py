@@ -78,22 +78,24 @@ def postfix(expression: str) -> list[str]:
     return out + held[::-1]
 
 
-def licence_choices(expression: str) -> list[frozenset[str]]:
-    """The sets of licences, one of which a user must follow: ``or`` gives a
-    choice, ``and`` joins, ``with`` adds an exception to a licence."""
-    stack: list[list[frozenset[str]]] = []
+def licence_names(expression: str) -> set[str]:
+    """All licences that an expression names, whatever the choice among them;
+    ``with`` adds an exception to a licence, and takes one exception only."""
+    stack: list[set[str]] = []
     for token in postfix(expression):
         if token not in PRECEDENCE:
-            stack.append([frozenset([token])])
+            stack.append({token})
             continue
         right, left = stack.pop(), stack.pop()
-        if token == "or":
-            stack.append([*left, *(c for c in right if c not in left)])
-        elif token == "and":
-            stack.append(list(dict.fromkeys(a | b for a in left for b in right)))
+        if token == "with":
+            if len(right) > 1:
+                return set()
+            stack.append({f"{x}-with-{y}" for x in left for y in right})
         else:
-            stack.append([frozenset(f"{x}-with-{y}" for x in a for y in b) for a in left for b in right])
-    return stack[0] if stack else []
+            small, large = sorted((left, right), key=len)
+            large |= small
+            stack.append(large)
+    return stack[0] if stack else set()
 
 
 def _automaton() -> ahocorasick.Automaton:
@@ -122,7 +124,7 @@ def _scan(automaton: ahocorasick.Automaton, line: str, raw: bytes) -> tuple:
     n_words = line.count(" ") - 1 if len(line) > 2 else 0
     base: set[str] = set()
     labels: dict[str, float] = {}
-    n_base, first, last, at, seen = 0, None, None, 0, 0
+    n_base, first, last, at, seen, tagged = 0, None, None, 0, 0, False
     for end, phrase in automaton.iter(line):
         start = end - len(phrase) - 1
         if phrase in NOTICES:
@@ -139,9 +141,10 @@ def _scan(automaton: ahocorasick.Automaton, line: str, raw: bytes) -> tuple:
             label, sure = PHRASES[phrase]
             labels[label] = max(sure, labels.get(label, 0.0))
         elif phrase == TAG:
-            for expression in TAG_TEXT.findall(raw.decode("latin-1").lower()):
-                for choice in licence_choices(expression):
-                    labels.update(dict.fromkeys(choice, 1.0))
+            tagged = True
+    if tagged:
+        for expression in set(TAG_TEXT.findall(raw.decode("latin-1").lower())):
+            labels.update(dict.fromkeys(licence_names(expression), 1.0))
     doubt = 1.0
     for label in sorted(labels):
         doubt *= 1 - labels[label]
@@ -156,8 +159,10 @@ def scan_licenses(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = (
     ``last_word`` are their smallest and largest start (NULL without any).
     ``labels`` adds those of further phrases and of licence expressions;
     ``score`` is the chance that at least one label is right. NULL text reads
-    as empty and has no labels; repeated rows each get their own result.
+    as empty and has no labels; repeated rows each get their own result. Columns
+    named like a result are replaced.
     """
+    keep = tuple(c for c in keep if c not in NAMES)
     source = docs.select(*keep, F.col(text).alias("_text"))
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

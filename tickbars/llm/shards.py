@@ -23,10 +23,11 @@ def balanced_shards(rows: DataFrame, size: str, order: list[str | Column], shard
     Shards are contiguous in ``order``, and each one's sum of ``size`` is
     within one row of the equal share. Rows that tie in ``order`` are placed
     next to each other; NULLs come first; an empty table stays empty. One row
-    larger than a share leaves the shards that it covers empty.
+    larger than a share leaves the shards that it covers empty. Columns named
+    like a result are replaced.
     """
-    names = [c for c in rows.columns]
-    placed = (rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    names = [c for c in rows.columns if c not in {"shard", "slot"}]
+    placed = (rows.select(*names).repartitionByRange(*order).sortWithinPartitions(*order)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_row", F.monotonically_increasing_id()))
     placed = stored(placed, "shards")

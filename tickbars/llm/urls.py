@@ -159,9 +159,11 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES)
     Adds host, path, rule (NULL if none fits), ratio (the model's score) and
     verdict. NULL and malformed URLs have an empty host and path and are
     judged by the model at ratio 0. Repeated rows get equal results. Without
-    rows that rules cover on both sides, the threshold is 0.
+    rows that rules cover on both sides, the threshold is 0. Columns named like
+    a result are replaced.
     """
-    rows = pages.select(F.struct("*").alias("_row"), F.col("url").alias("_url"))
+    names = [c for c in pages.columns if c not in {"host", "path", "rule", "ratio", "verdict"}]
+    rows = pages.select(F.struct(*names).alias("_row"), F.col("url").alias("_url"))
     host, path = url_parts(F.col("_url"))
     rows = rows.select("_row", host.alias("_host"), path.alias("_path"))
     rows = rows.withColumn("_found", rule_of(F.col("_host"), F.col("_path"), rules))
