@@ -156,7 +156,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     place = F.struct("doc", "number", "tag")
     known = stored(lines.filter(F.size("keys") > 0).groupBy("line").agg(F.min(F.struct(place.alias("at"), "keys")).alias("first"))
                    .select("line", "first.at.*", "first.keys"), "distinct-lines")
-    lists = known.select(F.explode("keys").alias("list"), F.col("line").alias("member"), F.lit(0).alias("part"), F.lit(0).alias("drop"))
+    lists = known.select(F.explode("keys").alias("list"), F.col("line").alias("member"), F.lit(0).alias("spare"))
 
     def contents_of(members: DataFrame) -> DataFrame:
         asked = (known.join(members.withColumnRenamed("member", "line"), "line").groupBy("doc", "tag")

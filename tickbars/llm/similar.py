@@ -27,6 +27,7 @@ from tickbars.llm.storage import discard, stored
 
 #: From a column of contents to each one's distinct items in rising order.
 ItemsOf = Callable[[pa.Array], Iterable[np.ndarray]]
+PairsFilter = Callable[[DataFrame], DataFrame]
 
 
 def _differences(items_of: ItemsOf):
@@ -48,13 +49,14 @@ def _differences(items_of: ItemsOf):
     return compare
 
 
-def _with_centres(members: DataFrame, contents_of: Callable[[DataFrame], DataFrame], items_of: ItemsOf, keep: Column) -> DataFrame:
+def _with_centres(members: DataFrame, contents_of: Callable[[DataFrame], DataFrame], items_of: ItemsOf, keep: Column, likely: PairsFilter | None = None) -> DataFrame:
     """Every member of a list (list, member, n) compared with the list's centre,
     once for each centre; the differing items are kept where ``keep`` says so."""
     # The centre is the member that agrees with most others.
     weight = members.groupBy("member").agg(F.sum("n").alias("weight"))
     centre = members.join(weight, "member").groupBy("list").agg(F.max(F.struct("weight", -F.col("member"), "member"))["member"].alias("centre"))
-    pairs = stored(members.join(centre, "list").filter("member <> centre").groupBy("member", "centre").agg(keep.alias("keep")), "pairs")
+    pairs = members.join(centre, "list").filter("member <> centre").groupBy("member", "centre").agg(keep.alias("keep"))
+    pairs = stored(likely(pairs) if likely else pairs, "pairs")
     needed = pairs.select("member").unionByName(pairs.select(F.col("centre").alias("member"))).distinct()
     contents = stored(contents_of(needed), "contents")
     both = (pairs.join(contents, "member")
@@ -66,26 +68,36 @@ def _with_centres(members: DataFrame, contents_of: Callable[[DataFrame], DataFra
 
 
 def _undecided(members: DataFrame, tree: DataFrame) -> DataFrame:
-    """What is left of the lists (list, member, part, drop, n) when links have
+    """What is left of the lists (list, member, spare, n) when links have
     joined many of their members, as ``tree`` says: lists with members of several
-    components. Each member leaves out its ``drop`` longest ones of each part."""
+    components, of which each member leaves out its longest ones."""
     def mixed(rows: DataFrame) -> DataFrame:
         several = rows.groupBy("list").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
         return rows.drop("n").join(several.select("list", "n"), "list")
 
     rooted = members.join(tree.withColumnRenamed("node", "member"), "member", "left").withColumn("root", F.coalesce("root", "member"))
-    longest = Window.partitionBy("member", "part").orderBy(F.desc("n"), "list")
-    return mixed(mixed(rooted).withColumn("rank", F.row_number().over(longest)).filter("rank > drop").drop("rank")).select("list", "member", "n")
+    longest = Window.partitionBy("member", "spare").orderBy(F.desc("n"), "list")
+    return mixed(mixed(rooted).withColumn("rank", F.row_number().over(longest)).filter("rank > spare div 2").drop("rank")).select("list", "member", "n")
 
 
-def links_in_lists(lists: DataFrame, contents_of: Callable[[DataFrame], DataFrame], items_of: ItemsOf, share: tuple[int, int]) -> DataFrame:
+def shared_lists(lists: DataFrame) -> DataFrame:
+    """The rows of lists with two or more members, and their number ``n``. Rows
+    are shuffled once, and the members of a list are never held together."""
+    dealt = lists.repartition("list")
+    return dealt.join(dealt.groupBy("list").agg(F.count("*").alias("n")).filter("n > 1"), "list")
+
+
+def links_in_lists(lists: DataFrame, contents_of: Callable[[DataFrame], DataFrame], items_of: ItemsOf, share: tuple[int, int],
+                   likely: PairsFilter | None = None) -> DataFrame:
     """Links (one, other) that join all sets of a list whose Jaccard similarity
     is at least ``share`` (a fraction as two integers), directly or through
     further links.
 
-    ``lists`` has rows (list, member, part, drop): similar members are together
-    in more than ``drop`` lists of a part. ``contents_of`` gets a table of
-    members and returns one row (member, content) for each.
+    ``lists`` has rows (list, member, spare). If two sets are similar, they are
+    together in more than ``spare div 2`` of the lists that one of them has under
+    an even ``spare``, or else under an odd one. ``contents_of`` gets a table of
+    members and returns one row (member, content) for each. ``likely`` may leave
+    out pairs (member, centre) that certainly don't link, before that.
     """
     few, all_ = share[1] - share[0], share[1] + share[0]
 
@@ -93,9 +105,8 @@ def links_in_lists(lists: DataFrame, contents_of: Callable[[DataFrame], DataFram
         return apart * all_ <= (size + other) * few
 
     near = linked(F.col("distance"), F.col("size"), F.col("centre_size"))
-    long = lists.groupBy("list").agg(F.count("*").alias("n")).filter("n > 1")
-    members = stored(lists.join(long, "list"), "lists")
-    compared = _with_centres(members, contents_of, items_of, F.lit(False))
+    members = stored(shared_lists(lists), "lists")
+    compared = _with_centres(members, contents_of, items_of, F.lit(False), likely)
     tree = components(compared.filter(near).select(F.col("member").alias("one"), F.col("centre").alias("other")))
     left = stored(_undecided(members, tree), "lists")
     discard(members, compared)

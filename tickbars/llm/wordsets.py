@@ -23,8 +23,9 @@ from tickbars.llm.similar import links_in_lists
 from tickbars.llm.storage import NO_ID, document_key, stored, table
 from tickbars.llm.textblocks import LOWER, MIX, blocks, joined, scramble, shifted, text_bytes, word_ids, words
 
-INDEX = "doc long, tag long, n_shingles long, one long, two long, keys array<array<long>>, drops array<int>"
+INDEX = "doc long, tag long, n_shingles long, one long, two long, keys array<array<long>>, spares array<int>, shape binary"
 SIZE_STEP = 1.5          # ratio of the sizes at which blocks are laid out anew
+SHAPE_BITS = 7           # a shape counts a set's items by so many bits of theirs
 
 
 def word_sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -92,9 +93,11 @@ def _indexed(n: int, share: tuple[int, int]):
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         layout, known = Layout(share), {}
         for batch in batches:
-            size, one, two, keys, drops = [], [], [], [], []
+            size, one, two, keys, spares, shape = [], [], [], [], [], []
             for items in word_sets(batch.column(2), n):
                 size.append(len(items))
+                counts = np.bincount((items.view(np.uint64) >> np.uint64(64 - SHAPE_BITS)).astype(np.int64), minlength=1 << SHAPE_BITS)
+                shape.append(np.minimum(counts, 255).astype(np.uint8).tobytes())
                 total = np.zeros(len(items) + 1, np.uint64)
                 np.cumsum(scramble(items.view(np.uint64)), out=total[1:])
                 one.append(total[-1])
@@ -114,7 +117,7 @@ def _indexed(n: int, share: tuple[int, int]):
                         sums = total[ends[1:]] - total[ends[:-1]] + scramble(block * np.uint64(1000) + np.uint64(group))
                         own.append((scramble(sums[filled]), spare))
                 keys.append([k for k, _ in own])
-                drops.append([spare for _, spare in own])
+                spares.append([2 * spare + k for k, (_, spare) in enumerate(own)])
             parts = [k for own in keys for k in own]
             flat = np.concatenate(parts).view(np.int64) if parts else np.zeros(0, np.int64)
             lists = pa.ListArray.from_arrays(np.r_[0, np.cumsum([len(k) for k in parts])].astype(np.int32), pa.array(flat))
@@ -122,11 +125,24 @@ def _indexed(n: int, share: tuple[int, int]):
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(size, pa.int64()), pa.array(np.array(one, np.uint64).view(np.int64)),
                  pa.array(np.array(two, np.uint64).view(np.int64)), pa.ListArray.from_arrays(at, lists),
-                 pa.array(drops, pa.list_(pa.int32()))],
-                names=["doc", "tag", "n_shingles", "one", "two", "keys", "drops"])
+                 pa.array(spares, pa.list_(pa.int32())), pa.array(shape, pa.binary())],
+                names=["doc", "tag", "n_shingles", "one", "two", "keys", "spares", "shape"])
     return index
 
 
+def _shapes_allow(share: tuple[int, int]):
+    """Keep pairs that may link: sets differ in at least as many items as their
+    shapes do."""
+    def filtered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, other = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, 1 << SHAPE_BITS).astype(np.int32)
+                          for k in ("shape", "centre_shape"))
+            sizes = batch.column("size").to_numpy() + batch.column("centre_size").to_numpy()
+            may = np.abs(one - other).sum(axis=1) * (share[1] + share[0]) <= sizes * (share[1] - share[0])
+            yield batch.select(["member", "centre", "keep"]).filter(pa.array(may))
+    return filtered
+
+
 def _families(docs: DataFrame, n: int, share: tuple[int, int]) -> DataFrame:
     """``doc``, ``tag``, ``n_shingles`` and ``first``, the smallest (doc, tag)
     of the component, of every document; without words ``first`` is NULL."""
@@ -135,14 +151,19 @@ def _families(docs: DataFrame, n: int, share: tuple[int, int]) -> DataFrame:
     # Equal sets are one class, which its smallest document stands for.
     classes = stored(index.filter("n_shingles > 0").groupBy("one", "two").agg(F.min(F.struct("doc", "tag")).alias("first")), "sets-classes")
     spoken = index.join(classes, ["one", "two"]).filter(F.struct("doc", "tag") == F.col("first"))
-    parts = spoken.select("one", "drops", F.posexplode("keys").alias("part", "list"))
-    lists = parts.select(F.explode("list").alias("list"), F.col("one").alias("member"), "part", F.col("drops")[F.col("part")].alias("drop"))
+    parts = spoken.select("one", "spares", F.posexplode("keys").alias("part", "list"))
+    lists = parts.select(F.explode("list").alias("list"), F.col("one").alias("member"), F.col("spares")[F.col("part")].alias("spare"))
 
     def contents_of(members: DataFrame) -> DataFrame:
         rows = classes.join(members, classes["one"] == members["member"]).select("first.*", "member")
         return texts.join(rows, ["doc", "tag"]).select("member", F.col("text").alias("content")).dropDuplicates(["member"])
 
-    roots = components(links_in_lists(lists, contents_of, partial(word_sets, n=n), share))
+    def likely(pairs: DataFrame) -> DataFrame:
+        shapes = spoken.select(F.col("one").alias("member"), F.col("n_shingles").alias("size"), "shape")
+        both = pairs.join(shapes, "member").join(shapes.toDF("centre", "centre_size", "centre_shape"), "centre")
+        return both.mapInArrow(_shapes_allow(share), "member long, centre long, keep boolean")
+
+    roots = components(links_in_lists(lists, contents_of, partial(word_sets, n=n), share, likely))
     classes = classes.join(roots, F.col("one") == F.col("node"), "left").select("one", "two", "first", F.coalesce("root", "one").alias("root"))
     smallest = classes.groupBy("root").agg(F.min("first").alias("first"))
     classes = classes.select("one", "two", "root").join(smallest, "root").select("one", "two", "first")
