@@ -1,12 +1,15 @@
 """The tick history of made-up messages, its reruns, and the index built on it."""
 
 import datetime as dt
+import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
 from tickbars.operators import history as H
 from tickbars.operators import market as M
+from tickbars.operators.ordered import exact_median
 
 ASSETS = [("BTC", 10), ("btc", None), ("ÉX", 2)]
 LINES = [
@@ -53,3 +56,21 @@ def test_hourly_price_is_the_exact_median(spark):
     ticks = spark.createDataFrame([("A", times, p) for p in (1.0, 2.0, 2.0, 5.0, 9.0, 9.5, float("inf"))] + [("B", times, 4.0)], "symbol string, event_time timestamp, price double")
     assert {r["symbol"]: r["price"] for r in M.hourly_prices(ticks).collect()} == {"A": 3.5, "B": 4.0}
     assert M.hourly_prices(ticks).select(F.min("hour")).first()[0] == times.replace(minute=0)
+
+
+def test_exact_median_of_skewed_keys(spark):
+    rng = random.Random(1)
+    values = {"hot": [rng.randrange(10 ** 6) / 7 for _ in range(30_001)], "same": [5.0] * 999 + [6.0], "pair": [1.0, 4.0], "one": [3.0], None: [1.0, 2.0, 9.0]}
+    rows = [(k, v) for k, vs in values.items() for v in [*vs, None]]
+    found = {r["k"]: (r["n"], r["median"]) for r in exact_median(spark.createDataFrame(rows, "k string, v double").repartition(4), "k", "v").collect()}
+    assert found == {k: (len(v), statistics.median(v)) for k, v in values.items()}
+
+
+def test_assets_are_completed_from_the_feed_once(spark):
+    listed = spark.createDataFrame([("BTC", "Coin", 1.0, None, None), ("ETH", None, 2.0, 7, None)], "symbol string, asset_name string, base_price double, supply long, listed_at timestamp")
+    lines = ["2024-03-01T10:00:01Z,BTC,2.0,21,1", "2024-03-01T10:00:02Z,btc,2.0,20,1", "2024-03-01T10:00:03Z,ETH,2.0,20,1", "2024-03-01T10:00:05Z,ｎew,4.0,1e300,1",
+             "2024-03-01T10:00:04Z,NEW,5.0,0,1", "2024-03-01T10:00:04Z,\t,5.0,10,1"]
+    once = H.refresh_assets(messages(spark, lines), listed)
+    rows = {r["symbol"]: tuple(r)[1:4] for r in once.collect()}
+    assert rows == {"BTC": ("Coin", 1.0, 10), "ETH": (None, 2.0, 7), "NEW": (None, 5.0, None)}
+    assert sorted(H.refresh_assets(messages(spark, lines), once).collect()) == sorted(once.collect())

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.functions.wire import parse_ticks
+from tickbars.operators.ordered import exact_median
 from tickbars.operators.quality import quarantine_reason
 from tickbars.session import has_files
 
@@ -95,3 +96,25 @@ def read_history(spark: SparkSession, root: str, kind: str = HISTORY) -> DataFra
     newest = spark.read.parquet(f"{root}/days").groupBy("day").agg(F.max("run").alias("run"))
     rows = spark.read.schema(schema).parquet(f"{root}/rows").where(F.col("kind") == kind)
     return rows.join(newest, ["day", "run"]).select(*COLUMNS[kind])
+
+
+def refresh_assets(messages: DataFrame, assets: DataFrame) -> DataFrame:
+    """The asset list with the assets that trade but aren't listed, and with
+    missing supplies filled in.
+
+    A supply is the median of market cap over price in the asset's ticks. New
+    assets have their cleaned-up symbol, no name, and price and time of their
+    first tick. Listed values stay, so a second run changes nothing.
+    """
+    ticks = with_asset(quarantine_reason(distinct_ticks(messages)), assets).where("reason IS NULL").where(F.col("price") < float("inf"))
+    traded = ticks.withColumn("key", F.coalesce("asset", clean_symbol(F.col("symbol")))).where("key <> ''")
+    first = F.min(F.struct("event_time", "kpartition", "msg_offset", "price")).alias("first")
+    new = traded.where("asset IS NULL").groupBy("key").agg(first)
+    implied = F.when((F.col("market_cap") > 0) & (F.col("market_cap") < float("inf")), F.col("market_cap") / F.col("price"))
+    supplies = exact_median(traded.where("supply IS NULL").withColumn("implied", implied), "key", "implied")
+    whole = F.round("median")
+    supplies = supplies.select("key", F.when(whole < 2.0 ** 63, whole.try_cast("long")).alias("implied"))
+    listed = assets.select(F.col("symbol").alias("key"), "asset_name", "base_price", "supply", "listed_at")
+    added = new.select("key", F.lit(None).cast("string"), "first.price", F.lit(None).cast("long"), "first.event_time")
+    return listed.union(added).join(supplies, "key", "left").select(
+        F.col("key").alias("symbol"), "asset_name", "base_price", F.coalesce("supply", "implied").alias("supply"), "listed_at")

@@ -74,3 +74,24 @@ def running_max(df: DataFrame, key: str, order: Sequence[str], bucket: Column,
     return (inner.join(prior, [key, "_bucket"], "left")
             .withColumn(name, F.greatest("_in", "_prior"))
             .drop("_bucket", "_v", "_in", "_prior"))
+
+
+def exact_median(df: DataFrame, key: str, value: str) -> DataFrame:
+    """``key``, ``n`` and the exact ``median`` of its non-NULL values (the mean
+    of the middle two for an even number), one row per key.
+
+    A sketch first brackets the median. Values outside the bracket are only
+    counted, so that what is ordered is some thousandth of a key's rows.
+    """
+    rows = df.where(F.col(value).isNotNull()).select(F.col(key).alias("_key"), F.col(value).alias("_v"))
+    near = F.percentile_approx("_v", [0.499, 0.501], 10_000)
+    bracket = rows.groupBy("_key").agg(F.count(F.lit(1)).alias("n"), near.alias("near")).select(
+        F.col("_key").alias("_k"), "n", F.col("near")[0].alias("low"), F.col("near")[1].alias("high"))
+    # One row for all values below the bracket, and one per value inside it.
+    place = F.when(F.col("_v") >= F.col("low"), F.col("_v"))
+    counted = (rows.join(bracket, F.col("_key").eqNullSafe(F.col("_k"))).where(F.col("_v") <= F.col("high"))
+               .groupBy("_key", "n", place.alias("_v")).agg(F.count(F.lit(1)).alias("m")))
+    upto = F.sum("m").over(Window.partitionBy("_key").orderBy(F.asc_nulls_first("_v")).rowsBetween(Window.unboundedPreceding, 0))
+    middle = [F.expr(f"(n + {k}) div 2 BETWEEN upto - m + 1 AND upto").cast("int") for k in (1, 2)]
+    return (counted.withColumn("upto", upto).groupBy(F.col("_key").alias(key), "n")
+            .agg((F.sum(F.when(middle[0] + middle[1] > 0, F.col("_v") * (middle[0] + middle[1]))) / 2).alias("median")))

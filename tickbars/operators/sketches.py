@@ -7,11 +7,13 @@ small sketch and only sketches are shuffled and merged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # percentile_approx accuracy: rank error at most 1 / ACCURACY of the count.
 ACCURACY = 10_000
+# Symbols that a day's sketch tracks: estimates are off by 0.2 % of the day at most.
+TRACKED = 2048
 
 
 def approx_distinct_symbols(ticks: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -47,17 +49,18 @@ def feed_lag_quantiles(ticks: DataFrame) -> DataFrame:
                     "max_lag"))
 
 
-def heavy_hitter_symbols(ticks: DataFrame, share: float = 0.01) -> DataFrame:
-    """Per UTC day, every symbol with at least ``share`` of the day's ticks.
+def heavy_hitter_symbols(ticks: DataFrame, share: float = 0.01, tracked: int = TRACKED) -> DataFrame:
+    """Per UTC day, every symbol with at least ``share`` of the day's ticks, by a
+    frequent-items sketch that keeps ``tracked`` symbols of a day.
 
-    Counts are partial aggregates per (day, symbol): each task ships one row
-    per symbol it saw, so the shuffle is bounded by the symbol list, not the
-    tick volume; the estimate is exact.
+    However many symbols there are, no count is too low, and none is too high by
+    more than 3.5 / ``tracked`` of the day's ticks. Symbols may thus be returned
+    that fall short of ``share`` by that much.
     """
     t = ticks.where(F.col("event_time").isNotNull() & F.col("symbol").isNotNull())
-    counts = (t.groupBy(F.to_date("event_time").alias("day"), "symbol")
-              .agg(F.count(F.lit(1)).alias("est_ticks")))
-    day_total = F.sum("est_ticks").over(Window.partitionBy("day"))
-    return (counts.withColumn("total", day_total)
-            .where(F.col("est_ticks") >= share * F.col("total"))
-            .select("day", "symbol", "est_ticks"))
+    # Symbols whose estimate reaches the share: 1 / share of them, and some that are estimated too high.
+    top = F.expr(f"approx_top_k(symbol, {int(2 / share)}, {tracked})")
+    days = t.groupBy(F.to_date("event_time").alias("day")).agg(top.alias("top"), F.count(F.lit(1)).alias("total"))
+    return (days.select("day", "total", F.explode("top").alias("t"))
+            .where(F.col("t.count") >= share * F.col("total"))
+            .select("day", F.col("t.item").alias("symbol"), F.col("t.count").alias("est_ticks")))

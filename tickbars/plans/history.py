@@ -73,3 +73,24 @@ b AS (SELECT *, held AND NOT coalesce(lag(held) OVER (PARTITION BY symbol, fast,
 SELECT symbol, fast, slow, count(*) AS steps, count(*) FILTER (WHERE buy) AS buys,
        coalesce(product(step) FILTER (WHERE held), 1) AS growth, product(step) AS hold_growth FROM b GROUP BY symbol, fast, slow
 """)
+
+
+def refresh_asset_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A new version of the asset list, completed from the feed and written as a
+    table in the layout of the old one."""
+    path = new_work_dir(spark, "assets")
+    H.refresh_assets(messages(spark, tables_dir), assets(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+REFRESH_ASSET_LIST_SQL = with_parsed(_HISTORY_CTE + """
+, k AS (SELECT c.*, a.symbol AS asset, coalesce(a.symbol, tidy) AS key
+        FROM clean c LEFT JOIN assets a ON a.symbol = CASE WHEN c.symbol IN (SELECT symbol FROM assets) THEN c.symbol ELSE c.tidy END
+        WHERE isfinite(price)),
+m AS (SELECT key, round(median(market_cap / price)) AS s FROM k WHERE market_cap > 0 AND isfinite(market_cap) GROUP BY key),
+l AS (SELECT symbol, asset_name, base_price, supply, listed_at FROM assets UNION ALL
+      SELECT key, NULL, arg_min(price, (event_time, kpartition, msg_offset)), NULL, min(event_time)
+      FROM k WHERE asset IS NULL AND key <> '' GROUP BY key)
+SELECT symbol, asset_name, base_price, coalesce(supply, CASE WHEN s < 9223372036854775808 THEN CAST(s AS BIGINT) END) AS supply, listed_at
+FROM l LEFT JOIN m ON m.key = l.symbol
+""")
