@@ -129,8 +129,8 @@ def test_every_message_lands_in_one_of_two_tables(spark, tmp_path):
 
     from tickbars.plans.streams import split_bad_messages
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    split_bad_messages(spark, tables, f"{tmp_path}/ticks", f"{tmp_path}/bad")
-    ticks, bad = spark.read.parquet(f"{tmp_path}/ticks"), spark.read.parquet(f"{tmp_path}/bad")
+    split_bad_messages(spark, tables, f"{tmp_path}/log")
+    ticks, bad = spark.read.parquet(f"{tmp_path}/log/clean=true"), spark.read.parquet(f"{tmp_path}/log/clean=false")
     assert ticks.count() + bad.count() == spark.read.parquet(f"{tables}/tick_messages.parquet").count()
     assert ticks.where("event_time IS NULL OR price IS NULL OR price <= 0").isEmpty() and not bad.isEmpty()
 

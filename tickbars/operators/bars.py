@@ -65,8 +65,16 @@ def hourly_bars(ticks: DataFrame) -> DataFrame:
 
 def sliding_bars(ticks: DataFrame, duration: str = "5 minutes",
                  slide: str = "1 minute") -> DataFrame:
-    """Overlapping bars: each tick feeds every window that contains it."""
-    return flatten_bars(window_bars(ticks, duration, slide))
+    """Overlapping bars of whole steps: each tick counts in every window that
+    contains it. Ticks are summed up by step first, and only those sums are
+    copied to the windows."""
+    steps = ticks.groupBy(F.window("event_time", slide).alias("step"), "symbol").agg(
+        F.sum("price").alias("total"), F.count("price").alias("priced"), F.min("price").alias("low"),
+        F.max("price").alias("high"), F.count("symbol").alias("ticks"))
+    bars = steps.groupBy(F.window("step.start", duration, slide).alias("window"), "symbol").agg(
+        F.try_divide(F.sum("total"), F.sum("priced")).alias("avg_price"), F.min("low").alias("min_price"),
+        F.max("high").alias("max_price"), F.sum("ticks").alias("trade_count"))
+    return flatten_bars(bars)
 
 
 def ohlc_bars(ticks: DataFrame, duration: str = "1 minute") -> DataFrame:

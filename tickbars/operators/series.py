@@ -7,6 +7,8 @@ per-symbol windows here are bounded by time, not by tick volume.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,30 +41,33 @@ def rolling_volatility(returns: DataFrame, rows: int = 30) -> DataFrame:
                     F.stddev_samp("ret").over(w).alias("volatility"))
 
 
-CHUNK = 32  # bars folded at once; keeps the scaled weights within range
+# Over a chunk of bars, weights change by a factor of about exp(30), which keeps
+# them in range, and what is weighed by less than exp(-42) no longer counts.
+CHUNK_DECAY, FORGOTTEN = 30.0, 42.0
 
 
 def ewma_prices(bars: DataFrame, alpha: float = 0.1) -> DataFrame:
     """Exponentially weighted moving average of each symbol's bar averages:
     first = avg_price, then alpha x avg_price + (1 - alpha) x previous.
 
-    The whole series counts, for any ``alpha`` in (0, 1]. Each chunk of bars is
-    summed with weights scaled to its first bar; only its last value and length
-    are carried to later chunks.
+    The whole series counts, to the precision of a double, for any ``alpha`` in
+    (0, 1]. Each chunk of bars is summed with weights scaled to its first bar;
+    only its last value is carried, to the few chunks after it.
     """
     b = _valid_bars(bars).select("symbol", "window_start", "avg_price")
     if alpha == 1:
         return b.withColumn("ewma", F.col("avg_price"))
-    keep = F.lit(1.0 - alpha)
+    keep, decay = F.lit(1.0 - alpha), -math.log1p(-alpha)
+    size = max(1, int(CHUNK_DECAY / decay))
     pos = F.row_number().over(Window.partitionBy("symbol").orderBy("window_start")) - 1
-    b = b.withColumn("_pos", pos).withColumn("_chunk", F.floor(F.col("_pos") / CHUNK)).withColumn("_k", F.col("_pos") % CHUNK)
+    b = b.withColumn("_pos", pos).withColumn("_chunk", F.floor(F.col("_pos") / size)).withColumn("_k", F.col("_pos") % size)
     w = Window.partitionBy("symbol", "_chunk").orderBy("_k")
     # The first price of a series counts in full.
     x = F.when(F.col("_pos") == 0, F.col("avg_price")).otherwise(F.col("avg_price") * alpha)
     b = b.withColumn("_in", F.sum(x * F.pow(keep, -F.col("_k"))).over(w) * F.pow(keep, F.col("_k")))
-    ends = b.groupBy("symbol", "_chunk").agg(F.struct(F.max_by("_in", "_k").alias("last"), F.count("*").alias("n")).alias("end"))
-    before = Window.partitionBy("symbol").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.aggregate(F.collect_list("end").over(before), F.lit(0.0), lambda acc, e: acc * F.pow(keep, e["n"]) + e["last"])
-    carry = ends.select("symbol", "_chunk", carried.alias("_carry"))
+    ends = b.groupBy("symbol", "_chunk").agg(F.max_by("_in", "_k").alias("last"))
+    chunks = Window.partitionBy("symbol").orderBy("_chunk")
+    carried = [F.coalesce(F.lag("last", k).over(chunks), F.lit(0.0)) * math.exp(-decay * size * (k - 1)) for k in range(1, math.ceil(FORGOTTEN / (decay * size)) + 2)]
+    carry = ends.select("symbol", "_chunk", sum(carried).alias("_carry"))
     return (b.join(carry, ["symbol", "_chunk"])
             .select("symbol", "window_start", "avg_price", (F.col("_in") + F.col("_carry") * F.pow(keep, F.col("_k") + 1)).alias("ewma")))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickbars import catalog
 from tickbars.functions import wire
 from tickbars.operators import bars as B
 from tickbars.operators import quality as Q
@@ -248,17 +249,19 @@ FROM b WHERE ws IS NOT NULL GROUP BY date_trunc('hour', ws), symbol
 """
 
 
-def upsert_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+def upsert_bars(spark: SparkSession, tables_dir: str, table_name: str = "ticks_db.bars") -> DataFrame:
     """Fresh minute bars merged into the stored bar table by key.
 
-    The merged table is written as a new version of the table (a fresh
-    folder) and read back; merging the same bars again changes nothing.
+    The merged bars are written to a fresh folder, to which the catalog table is
+    then pointed, so readers find either all old or all new bars. Merging the
+    same bars again changes nothing.
     """
     fresh = TJ.price_bars(spark, tables_dir).where(F.col("symbol").isNotNull())
-    merged = Q.merge_bars(stored_bars(spark, tables_dir), fresh)
     path = new_work_dir(spark, "bars-upserted")
-    write_csv(merged, path, mode="overwrite")
-    return scan_delimited(spark, path, BAR)
+    write_csv(Q.merge_bars(stored_bars(spark, tables_dir), fresh), path)
+    catalog.ensure_database(spark, table_name.split(".")[0])
+    catalog.register_table(spark, table_name, BAR, path)
+    return spark.table(table_name)
 
 
 UPSERT_BARS_SQL = TJ.with_parsed(f"""

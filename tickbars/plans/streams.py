@@ -396,19 +396,19 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean ticks to one table, bad messages with a reason to another;
     returns the quarantined rows read back."""
     work = new_work_dir(spark, "quarantine")
-    split_bad_messages(spark, tables_dir, f"{work}/ticks", f"{work}/quarantined")
-    return spark.read.parquet(f"{work}/quarantined")
+    split_bad_messages(spark, tables_dir, work)
+    return spark.read.parquet(f"{work}/clean=false").select("kpartition", "msg_offset", "value", "reason")
 
 
-def split_bad_messages(spark: SparkSession, tables_dir: str, ticks_path: str, bad_path: str) -> None:
-    """Write every message of the log to exactly one of two tables: parsed
-    ticks, or position, raw text and the reason why it is no usable tick."""
+def split_bad_messages(spark: SparkSession, tables_dir: str, path: str) -> None:
+    """Write every message of the log to exactly one of two tables under
+    ``path``, in one pass: parsed ticks to ``clean=true``, and position, raw text
+    and the reason why it is no usable tick to ``clean=false``."""
     keep = position_columns()[:2] + [F.col("value").cast("string").alias("text")]
-    parsed = parse_ticks(messages(spark, tables_dir), keep).withColumnRenamed("text", "value")
-    marked = Q.quarantine_reason(parsed)
-    marked.where(F.col("reason").isNull()).drop("value", "reason").write.parquet(ticks_path)
-    (marked.where(F.col("reason").isNotNull()).select("kpartition", "msg_offset", "value", "reason")
-     .write.parquet(bad_path))
+    marked = Q.quarantine_reason(parse_ticks(messages(spark, tables_dir), keep).withColumnRenamed("text", "value"))
+    clean = F.col("reason").isNull()
+    (marked.withColumn("clean", clean).withColumn("value", F.when(~clean, F.col("value")))
+     .write.partitionBy("clean").parquet(path))
 
 
 QUARANTINE_BAD_MESSAGES_SQL = TJ.with_parsed("""
