@@ -231,9 +231,9 @@ def _hourly_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bound_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bars of the log delivered in broker-hour batches under a one-minute
     watermark, with the count of ticks each bar lost to lateness."""
-    bars = L.lateness_bars(_hourly_ticks(spark, tables_dir))
-    return bars.select("window_start", "window_end", "symbol", "avg_price", "min_price",
-                       "max_price", "trade_count", "dropped")
+    path = new_work_dir(spark, "delivered-bars")
+    L.delivered_bars(TJ.ticks(spark, tables_dir), F.date_trunc("hour", "broker_time")).write.parquet(path)
+    return L.lateness_bars(spark.read.parquet(path))
 
 
 # Lateness rule in SQL: per delivery hour the watermark in force is the
