@@ -81,10 +81,9 @@ def _undecided(members: DataFrame, tree: DataFrame) -> DataFrame:
 
 
 def shared_lists(lists: DataFrame) -> DataFrame:
-    """The rows of lists with two or more members, and their number ``n``. Rows
-    are shuffled once, and the members of a list are never held together."""
-    dealt = lists.repartition("list")
-    return dealt.join(dealt.groupBy("list").agg(F.count("*").alias("n")).filter("n > 1"), "list")
+    """The rows of lists with two or more members, and their number ``n``. Every
+    row is shuffled once; a long list is counted in a buffer that spills to disk."""
+    return lists.withColumn("n", F.count("*").over(Window.partitionBy("list"))).filter("n > 1")
 
 
 def links_in_lists(lists: DataFrame, contents_of: Callable[[DataFrame], DataFrame], items_of: ItemsOf, share: tuple[int, int],
@@ -147,9 +146,11 @@ def links_in_lists(lists: DataFrame, contents_of: Callable[[DataFrame], DataFram
              .agg(F.array_sort(F.collect_list(F.struct("n", "item"))).alias("items"))
              .select("centre", "member", "near", F.explode(F.slice("items", 1, (largest * few / all_).cast("int") + 1)).alias("i"))
              .filter("i.n > 1").select("centre", "member", "near", "i.item"))
+    # Sets that links have joined already needn't be compared.
+    first = first.join(tree.withColumnRenamed("node", "member"), "member", "left").withColumn("root", F.coalesce("root", "member"))
     first = stored(first, "differences")
-    met = (first.filter("NOT near").select("centre", "item", F.col("member").alias("one")).join(first, ["centre", "item"])
-           .filter("one <> member AND (near OR one < member)").select("centre", "one", F.col("member").alias("other")).distinct())
+    met = (first.filter("NOT near").select("centre", "item", F.col("member").alias("one"), F.col("root").alias("one_root")).join(first, ["centre", "item"])
+           .filter("one_root <> root AND (near OR one < member)").select("centre", "one", F.col("member").alias("other")).distinct())
     sides = [led.select("centre", F.col("member").alias(x), F.col("size").alias(x + "_size"), F.col("apart").alias(x + "_apart")) for x in ("one", "other")]
     between = F.size("one_apart") + F.size("other_apart") - 2 * F.size(F.array_intersect("one_apart", "other_apart"))
     met = met.join(sides[0], ["centre", "one"]).join(sides[1], ["centre", "other"]).filter(linked(between, F.col("one_size"), F.col("other_size")))
