@@ -1,5 +1,6 @@
 """Corpus operators against plain versions, on small made-up texts."""
 
+import math
 import os
 import random
 import re
@@ -294,6 +295,18 @@ def test_large_groups_of_vectors_are_compared_in_blocks(spark, monkeypatch):
     assert (got <= most).all() and got.sum() >= 0.95 * most.sum() and (got[1050:] == 699).all()
 
 
+def test_many_small_buckets_are_compared_at_once():
+    """Two buckets of one table and one of another, in which a pair is found again."""
+    near = [[1.0, 0.0], [0.99, math.sqrt(1 - 0.99 ** 2)]]
+    rows = [(k, 0, b, 7) for b, k in ((5, 0), (5, 1), (6, 2), (6, 3))] + [(0, 1, 9, 7), (1, 1, 9, 7)]
+    deal = pa.table({"row": [r[0] for r in rows], "ball": [r[0] for r in rows], "copies": [1] * 6, "which": pa.array([r[1] for r in rows], pa.int32()),
+                     "key": [r[2] for r in rows], "pair": [r[3] for r in rows], "side": pa.array([0] * 6, pa.int32()),
+                     "unit": [near[r[0] % 2] for r in rows], "keys": [[5 + r[0] // 2, 9] for r in rows]})
+    found = vectors._compared(vectors._links(0.9))(deal).to_pylist()
+    assert sorted((r["row"], r["n"]) for r in found if r["row"] >= 0) == [(0, 1), (1, 1), (2, 1), (3, 1)]
+    assert sorted((r["one"], r["other"]) for r in found if r["row"] < 0) == [(0, 1), (2, 3)]
+
+
 def test_pieces_equal_the_library(docs, rows):
     model = sentencepiece.SentencePieceProcessor(model_file=PIECE_FILE)
     found = by_id(pieces.decode_pieces(pieces.encode_pieces(docs, PIECE_FILE), PIECE_FILE))

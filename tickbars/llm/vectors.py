@@ -14,7 +14,6 @@ import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +27,7 @@ CROWD = 50.0             # unrelated vectors that share a vector's bucket, about
 RECALL = 0.97            # chance that a pair just at COSINE shares a bucket
 BLOCK = 2048             # vectors of a block, about
 PAIRS = 1 << 17          # links whose buckets are compared at once
+DEAL = 1 << 14           # vectors of the blocks that a task compares at once, about
 
 
 def _same_cell(distance: float) -> float:
@@ -85,30 +85,59 @@ def _bucketed(directions: int, tables: int):
 
 
 def _links(cosine: float):
-    def links(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        """Links inside one block (side 0) or between two (sides 1 and 2), but
-        for those that an earlier table has and those inside a ball: counts by
-        row, and pairs of balls."""
-        units, keys = np.stack(pdf["unit"]), np.stack(pdf["keys"])[:, :key[0]]
-        balls, copies, side = (pdf[c].to_numpy() for c in ("ball", "copies", "side"))
-        count, pairs = np.zeros(len(pdf), np.int64), set()
-        one, other = np.flatnonzero(side < 2), np.flatnonzero(side != 1)
-        near = (units[one] @ units[other].T >= cosine) & (balls[one][:, None] != balls[other][None, :])
-        x, y = np.nonzero(near if side[0] else np.triu(near, 1))
-        x, y = one[x], other[y]
-        for i in range(0, len(x), PAIRS):
-            a, b = x[i:i + PAIRS], y[i:i + PAIRS]
-            new = ~(keys[a] == keys[b]).any(axis=1)
+    def links(cut: int, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the pairs that link inside one block, or between two: the
+        second begins at ``cut``, which is 0 for one block."""
+        x, y = np.nonzero((units[:cut] if cut else units) @ units[cut:].T >= cosine)
+        y = y + cut
+        return x[x < y], y[x < y]
+    return links
+
+
+def _compared(links):
+    def compare(deal: pa.Table) -> pa.Table:
+        """Links inside blocks (side 0) and between pairs of them (sides 1 and
+        2), but for those that an earlier table has and those inside a ball:
+        counts by row, and pairs of balls."""
+        deal = deal.sort_by([(c, "ascending") for c in ("which", "key", "pair", "side")])
+        row, ball, copies, which, key, pair, side = (deal[c].to_numpy() for c in ("row", "ball", "copies", "which", "key", "pair", "side"))
+        units, keys = deal["unit"].combine_chunks(), deal["keys"].combine_chunks().flatten().to_numpy().reshape(len(row), -1)
+        at, parts = units.offsets.to_numpy(), units.values.to_numpy()
+        count, pairs = np.zeros(len(row), np.int64), [np.zeros((0, 2), np.int64)]
+        found: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def add() -> None:
+            a, b = map(np.concatenate, zip(*found, strict=True))
+            found.clear()
+            earlier = np.arange(keys.shape[1]) < which[a][:, None]
+            new = ~((keys[a] == keys[b]) & earlier).any(axis=1)
             a, b = a[new], b[new]
             np.add.at(count, a, copies[b])
             np.add.at(count, b, copies[a])
-            if len(a):
-                pairs.update(map(tuple, np.unique(np.stack([balls[a], balls[b]], axis=1), axis=0).tolist()))
-        some = np.flatnonzero(count)
-        found = pd.DataFrame({"row": pdf["row"].to_numpy()[some], "n": count[some], "one": -1, "other": -1})
-        tied = pd.DataFrame(sorted(pairs), columns=["one", "other"], dtype="int64").assign(row=-1, n=0)
-        return pd.concat([found, tied[found.columns]], ignore_index=True)
-    return links
+            pairs.append(np.unique(np.stack([ball[a], ball[b]], axis=1), axis=0))
+
+        new = (which[1:] != which[:-1]) | (key[1:] != key[:-1]) | (pair[1:] != pair[:-1])
+        borders, size = np.r_[0, np.flatnonzero(new) + 1, len(row)].tolist(), 0
+        for i, j in zip(borders[:-1], borders[1:], strict=True):
+            cut = int(np.searchsorted(side[i:j], 2)) if side[i] else 0
+            if side[i] and cut in (0, j - i):
+                continue        # the other block is empty
+            x, y = links(cut, parts[at[i]:at[j]].reshape(j - i, -1))
+            apart = ball[x + i] != ball[y + i]
+            x, y = x[apart] + i, y[apart] + i
+            for k in range(0, len(x), PAIRS):
+                found.append((x[k:k + PAIRS], y[k:k + PAIRS]))
+                size += len(found[-1][0])
+                if size >= PAIRS:
+                    add()
+                    size = 0
+        if found:
+            add()
+        some, tied = np.flatnonzero(count), np.unique(np.concatenate(pairs), axis=0)
+        none, also = np.full(len(some), -1), np.full(len(tied), -1)
+        return pa.table({"row": np.r_[row[some], also], "n": np.r_[count[some], also + 1],
+                         "one": np.r_[none, tied[:, 0]], "other": np.r_[none, tied[:, 1]]})
+    return compare
 
 
 def _block_pairs(balls: DataFrame) -> DataFrame:
@@ -151,8 +180,11 @@ def link_vectors(vectors: DataFrame, vector: str, cosine: float = COSINE) -> Dat
     balls = (placed.withColumn("key", F.col("keys")[0]).join(centres, "key")
              .select("row", "copies", "unit", "keys", F.when(near >= half, F.col("centre")).otherwise(F.col("row")).alias("ball")))
     balls = stored(balls, "vector-balls")
-    found = stored(balls.join(_block_pairs(balls), "row").groupBy("which", "key", "pair").applyInPandas(
-        _links(cosine), "row long, n long, one long, other long"), "vector-links")
+    compared = stored(_block_pairs(balls), "vector-blocks")
+    deals = compared.count() // DEAL + 1
+    deal = F.pmod(F.xxhash64("which", "key", "pair"), F.lit(deals))
+    found = stored(balls.join(compared, "row").groupBy(deal.alias("deal")).applyInArrow(
+        _compared(_links(cosine)), "row long, n long, one long, other long"), "vector-links")
     inside = balls.groupBy("ball").agg((F.sum("copies") - 1).alias("inside"))
     roots = components(found.filter("one >= 0").select("one", "other")).withColumnRenamed("node", "ball")
     counts = found.filter("row >= 0").groupBy("row").agg(F.sum("n").alias("outside"))
