@@ -75,6 +75,19 @@ def test_one_run_keeps_the_late_tick(spark, tmp_path):
     assert got["09:00"] == (272.25, 10.0, 999.0, 4)
 
 
+def test_a_replay_keeps_its_state_in_few_partitions(spark, tmp_path):
+    from tickbars.session import setting
+    from tickbars.streaming.replay import hourly_slice, replay, stage_slices
+    # Made-up messages, one an hour.
+    log = spark.range(2).selectExpr("'t' AS topic", "0 AS kpartition", "id AS msg_offset", "timestamp_seconds(1709283600 + 3600 * id) AS broker_time",
+                                    "binary('A') AS msg_key", "binary(concat('2024-03-01T0', 9 + id, ':00:00Z,A,1.0,1,1')) AS msg_value")
+    with setting(spark, "spark.sql.shuffle.partitions", "40"):
+        replay(spark, stage_slices(log, hourly_slice(), f"{tmp_path}/stage"), log.schema, lambda src: sinks.sink_batches(
+            bars_from_ticks(src.selectExpr("timestamp AS event_time", "'A' AS symbol", "1.0D AS price")), lambda batch, _: batch.collect(), f"{tmp_path}/checkpoint"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    assert len([x for x in os.listdir(tmp_path / "checkpoint/state/0") if x.isdigit()]) == 8
+
+
 class Recorder:
     """Stands in for a reader or writer: keeps its options and format."""
 
