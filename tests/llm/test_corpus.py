@@ -295,6 +295,12 @@ def test_large_groups_of_vectors_are_compared_in_blocks(spark, monkeypatch):
     assert (got <= most).all() and got.sum() >= 0.95 * most.sum() and (got[1050:] == 699).all()
 
 
+def test_every_trusted_document_counts(spark):
+    labels = spark.range(70_000).selectExpr("id AS doc_id", "IF(id % 10 = 0, 0, 1) AS quality", "IF(id % 10 = 1, 1, NULL) AS toxic")
+    found = quality.trusted_documents(labels.union(labels))
+    assert found.count() == 56_000 and found.filter("doc_id % 10 < 2").isEmpty()
+
+
 def test_many_small_buckets_are_compared_at_once():
     """Two buckets of one table and one of another, in which a pair is found again."""
     near = [[1.0, 0.0], [0.99, math.sqrt(1 - 0.99 ** 2)]]

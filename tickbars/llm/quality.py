@@ -27,7 +27,6 @@ PRIOR = 1.0              # added to each slot's count
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
 KEEP_TRUSTED = 0.995     # share of trusted documents that pass the threshold
-MAX_TRUSTED = 50_000     # trusted documents used at most
 MARGIN = 0.5             # how much further below the median the threshold lies
 HELD_OUT = 0.2           # share of them that only sets the threshold
 
@@ -120,11 +119,11 @@ def slots_for(docs: DataFrame) -> int:
     return 1 << max(SLOT_BITS, (SLOTS_EACH * distinct - 1).bit_length())
 
 
-def _count(trusted: np.ndarray, n_slots: int):
+def _count(n_slots: int):
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, len(SIZES), n_slots), np.int64)
         for batch in batches:
-            good = np.isin(batch.column(0).fill_null(-1).to_numpy(zero_copy_only=False), trusted)
+            good = batch.column(0).to_numpy(zero_copy_only=False)
             data, offsets = text_bytes(batch.column(1))
             for i, j in blocks(offsets):
                 part, at = data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i]
@@ -139,12 +138,16 @@ def _count(trusted: np.ndarray, n_slots: int):
     return count
 
 
-def likelihood_ratios(docs: DataFrame, trusted: np.ndarray) -> np.ndarray:
+def likelihood_ratios(docs: DataFrame, trusted: DataFrame | np.ndarray) -> np.ndarray:
     """Log ratio of the trusted and the raw multinomial for each n-gram size
-    and slot. Counts cover every document; the table grows with the distinct
-    n-grams."""
+    and slot. ``trusted`` holds ids (``doc_id``). Counts cover every document;
+    the table grows with the distinct n-grams."""
     n_slots = slots_for(docs)
-    rows = (docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_count(trusted, n_slots), "slot long, raw long, trusted long")
+    if isinstance(trusted, np.ndarray):
+        trusted = docs.sparkSession.createDataFrame(trusted, ["doc_id"])
+    own = trusted.select("doc_id").distinct().withColumn("own", F.lit(True))
+    marked = docs.select(F.col("doc_id").cast("long"), "text").join(own, "doc_id", "left")
+    rows = (marked.select(F.coalesce("own", F.lit(False)), "text").mapInArrow(_count(n_slots), "slot long, raw long, trusted long")
             .groupBy("slot").agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted")).toArrow())
     counts = np.zeros((2, len(SIZES) * n_slots))
     for own, name in zip(counts, ("raw", "trusted"), strict=True):
@@ -187,11 +190,12 @@ def quality_scores(docs: DataFrame, ratios: np.ndarray, statistics: bool = True)
     return docs.mapInArrow(score, ", ".join([*fields, *(f"{x} long" for x in added[:-1]), "score double"]))
 
 
-def trusted_documents(labels: DataFrame, limit: int = MAX_TRUSTED) -> np.ndarray:
-    """Ids of documents labelled as good and not toxic, ``limit`` at most,
-    chosen by a hash of the id so that the choice is the same in every run."""
-    good = labels.filter("quality = 1 AND coalesce(toxic, 0) = 0 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    return good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit).toPandas()["doc_id"].to_numpy(np.int64)
+def trusted_documents(labels: DataFrame) -> DataFrame:
+    """Ids of all documents labelled as good and not toxic, with ``place``, a hash
+    that puts them in a random order, the same in every run."""
+    good = labels.filter("quality = 1 AND coalesce(toxic, 0) = 0 AND doc_id IS NOT NULL").select(F.col("doc_id").cast("long")).distinct()
+    # 53 bits, which a double holds exactly.
+    return good.withColumn("place", F.shiftright(F.xxhash64("doc_id"), 11))
 
 
 def rate_quality(docs: DataFrame, labels: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -207,12 +211,14 @@ def rate_quality(docs: DataFrame, labels: DataFrame, columns: list[str] | None =
     trusted = trusted_documents(labels)
     threshold = -np.inf
     ratios = np.zeros((len(SIZES), 1 << SLOT_BITS), np.float32)
-    if len(trusted):
+    n = trusted.count()
+    if n:
         # The order is random, so both parts are alike.
-        counted = int(len(trusted) * (1 - HELD_OUT)) or len(trusted)
-        ratios = likelihood_ratios(docs, trusted[:counted])
-        ids = docs.sparkSession.createDataFrame([(int(x),) for x in (trusted[counted:] if counted < len(trusted) else trusted)], "doc_id long")
-        sample = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi")
+        counted = int(n * (1 - HELD_OUT)) or n
+        last = trusted.agg(F.percentile_approx("place", (counted - 0.5) / n, 100_000)).first()[0]
+        ratios = likelihood_ratios(docs, trusted.filter(F.col("place") <= last))
+        held_out = trusted.filter(F.col("place") > last) if counted < n else trusted
+        sample = docs.select(F.col("doc_id").cast("long"), "text").join(held_out, "doc_id", "left_semi")
         sample = sample.filter(F.length("text") >= 2 * MIN_WORDS)
         reached = quality_scores(sample, ratios, statistics=False).agg(F.percentile_approx("score", [0.5, 1 - KEEP_TRUSTED], 100_000)).first()[0]
         threshold = reached[1] - MARGIN * (reached[0] - reached[1]) if reached else -np.inf
