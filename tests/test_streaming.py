@@ -88,6 +88,26 @@ def test_a_replay_keeps_its_state_in_few_partitions(spark, tmp_path):
     assert len([x for x in os.listdir(tmp_path / "checkpoint/state/0") if x.isdigit()]) == 8
 
 
+def test_one_running_job_takes_each_delivery_under_the_watermark_of_those_before(spark, tmp_path):
+    from tickbars.streaming.replay import deliver, hourly_slice, stage_slices
+    # Made-up messages: hour and minute when the broker got them, minute of the tick, price.
+    log = spark.createDataFrame([(0, 1, 1, 10.0), (0, 5, 5, 1.0), (1, 0, 1, 99.0), (1, 1, 65, 2.0), (2, 0, 64, 4.0), (2, 1, 3, 99.0)], "h int, m int, at int, price double").selectExpr(
+        "'t' AS topic", "0 AS kpartition", "1L AS msg_offset", "timestamp_seconds(1709283600 + 3600 * h + 60 * m) AS broker_time", "binary('A') AS msg_key",
+        "binary(concat(at, ' ', price)) AS msg_value")
+    started = []
+
+    def start(messages):
+        ticks = messages.selectExpr("timestamp_seconds(1709283600 + 60 * int(split(string(value), ' ')[0])) AS event_time", "'A' AS symbol",
+                                    "double(split(string(value), ' ')[1]) AS price")
+        started.append(sinks.sink_csv(bars_from_ticks(ticks), f"{tmp_path}/out", f"{tmp_path}/checkpoint", interval="0 seconds"))
+        return started[-1]
+
+    deliver(spark, stage_slices(log, hourly_slice(), f"{tmp_path}/stage"), f"{tmp_path}/inbox", log.schema, start)
+    assert len(started) == 1 and not started[0].isActive
+    found = {k: v[0] for k, v in bars_of(scan_delimited(spark, f"{tmp_path}/out", BAR).collect()).items()}
+    assert found == {"09:01": 10.0, "09:05": 1.0}
+
+
 class Recorder:
     """Stands in for a reader or writer: keeps its options and format."""
 
