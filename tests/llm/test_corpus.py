@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tickbars.llm import licenses, lines, packing, pieces, quality, repeats, shards, urls, vectors, wordsets
 from tickbars.llm.textblocks import text_bytes
+from tickbars.session import setting
 
 SCHEMA = "doc_id long, text string, lang string, n_bytes long, score string"
 WORD_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -295,6 +296,19 @@ def test_large_groups_of_vectors_are_compared_in_blocks(spark, monkeypatch):
     assert (got <= most).all() and got.sum() >= 0.95 * most.sum() and (got[1050:] == 699).all()
 
 
+def test_texts_stay_where_they_are_when_joined_with_ids(spark, monkeypatch):
+    """However large Spark takes the ids to be, unless they are really too many."""
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        def joined():
+            found = spark.range(50).selectExpr("id AS doc_id", "'text' AS text").join(quality.by_id(spark.range(0, 100, 2).toDF("doc_id")), "doc_id", "left_semi")
+            assert found.count() == 25
+            return "BroadcastHashJoin" in found._jdf.queryExecution().toString()
+
+        assert joined()
+        monkeypatch.setattr(quality, "SENT_IDS", 49)
+        assert not joined()
+
+
 def test_every_trusted_document_counts(spark):
     labels = spark.range(70_000).selectExpr("id AS doc_id", "IF(id % 10 = 0, 0, 1) AS quality", "IF(id % 10 = 1, 1, NULL) AS toxic")
     found = quality.trusted_documents(labels.union(labels))

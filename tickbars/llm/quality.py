@@ -29,6 +29,7 @@ MAX_REPEATED = 0.5
 KEEP_TRUSTED = 0.995     # share of trusted documents that pass the threshold
 MARGIN = 0.5             # how much further below the median the threshold lies
 HELD_OUT = 0.2           # share of them that only sets the threshold
+SENT_IDS = 10_000_000    # ids of documents that every executor may hold
 
 SYMBOLS = np.zeros(256, dtype=bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
@@ -138,6 +139,12 @@ def _count(n_slots: int):
     return count
 
 
+def by_id(ids: DataFrame) -> DataFrame:
+    """``ids`` to join with documents: sent to the texts, which are hundreds of
+    times larger, rather than shuffling these. Beyond ``SENT_IDS`` ids, Spark chooses."""
+    return F.broadcast(ids) if ids.count() <= SENT_IDS else ids
+
+
 def likelihood_ratios(docs: DataFrame, trusted: DataFrame | np.ndarray) -> np.ndarray:
     """Log ratio of the trusted and the raw multinomial for each n-gram size
     and slot. ``trusted`` holds ids (``doc_id``). Counts cover every document;
@@ -145,7 +152,7 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame | np.ndarray) -> np.nd
     n_slots = slots_for(docs)
     if isinstance(trusted, np.ndarray):
         trusted = docs.sparkSession.createDataFrame(trusted, ["doc_id"])
-    own = trusted.select("doc_id").distinct().withColumn("own", F.lit(True))
+    own = by_id(trusted.select("doc_id").distinct().withColumn("own", F.lit(True)))
     marked = docs.select(F.col("doc_id").cast("long"), "text").join(own, "doc_id", "left")
     rows = (marked.select(F.coalesce("own", F.lit(False)), "text").mapInArrow(_count(n_slots), "slot long, raw long, trusted long")
             .groupBy("slot").agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted")).toArrow())
@@ -218,7 +225,7 @@ def rate_quality(docs: DataFrame, labels: DataFrame, columns: list[str] | None =
         last = trusted.agg(F.percentile_approx("place", (counted - 0.5) / n, 100_000)).first()[0]
         ratios = likelihood_ratios(docs, trusted.filter(F.col("place") <= last))
         held_out = trusted.filter(F.col("place") > last) if counted < n else trusted
-        sample = docs.select(F.col("doc_id").cast("long"), "text").join(held_out, "doc_id", "left_semi")
+        sample = docs.select(F.col("doc_id").cast("long"), "text").join(by_id(held_out.select("doc_id")), "doc_id", "left_semi")
         sample = sample.filter(F.length("text") >= 2 * MIN_WORDS)
         reached = quality_scores(sample, ratios, statistics=False).agg(F.percentile_approx("score", [0.5, 1 - KEEP_TRUSTED], 100_000)).first()[0]
         threshold = reached[1] - MARGIN * (reached[0] - reached[1]) if reached else -np.inf
