@@ -178,3 +178,14 @@ def test_thin_symbols_keep_a_row_without_cluster(spark):
     rows = [(s, 0.01 * (i % 5) * (1 + (s == "B"))) for s in "AB" for i in range(40)] + [("C", 0.1)] * 5
     got = {r["symbol"]: r["cluster"] for r in symbol_clusters(spark.createDataFrame(rows, "symbol string, ret double"), k=2).collect()}
     assert set(got) == {"A", "B", "C"} and got["C"] is None and got["A"] != got["B"]
+
+
+def test_return_correlation_sends_only_finished_pairs(spark):
+    """Rare symbols have no pair, and a pair's sums over several days are taken in one task."""
+    from tickbars.operators.correlation import return_correlation
+    rows = [(s, f"2024-03-{day:02d} 09:{m:02d}:00", 0.01 * (m % 7) * sign) for day in (1, 2, 3) for m in range(12) for s, sign in (("A", 1), ("B", -1))]
+    rows += [(f"R{k}", f"2024-03-01 09:{m:02d}:00", 0.1) for k in range(20) for m in range(3)]
+    pairs = return_correlation(spark.createDataFrame(rows, "symbol string, window_start string, ret double"))
+    [found] = pairs.collect()
+    assert found[:3] == ("A", "B", 36) and math.isclose(found["corr"], -1.0)
+    assert "Aggregate" not in pairs._jdf.queryExecution().optimizedPlan().toString()
