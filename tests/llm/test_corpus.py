@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tickbars.llm import licenses, lines, packing, pieces, quality, repeats, shards, urls, vectors, wordsets
+from tickbars.llm import licenses, lines, packing, pieces, quality, repeats, shards, similar, urls, vectors, wordsets
+from tickbars.llm.storage import stored
 from tickbars.llm.textblocks import text_bytes
 from tickbars.session import setting
 
@@ -135,6 +136,30 @@ def test_near_copies_in_a_family_of_template_lines(spark):
     assert [i for i in range(len(texts)) if not found[i]["removed_lines"]] == list(range(200))
 
 
+def test_large_groups_are_split_without_losing_links(spark, monkeypatch):
+    """Each set differs from the rest of its group by a few of 40 changes, so most
+    share some. Rows grow with the sets and their changes, not with pairs."""
+    monkeypatch.setattr(similar, "AT_ONCE", 20)
+    rng = random.Random(10)
+    changes = [range(100 * k, 100 * k + 12) for k in range(40)]
+    apart = [sorted(x for k in rng.sample(range(40), rng.randint(3, 7)) for x in changes[k]) for _ in range(300)]
+    apart += [sorted({*own, 5000 + k} - {own[0]}) for k, own in enumerate(apart[:60])]
+    size, share = 250, (4, 5)
+    root = components(len(apart), [(a, b) for a in range(len(apart)) for b in range(a) if len({*apart[a]} ^ {*apart[b]}) * 9 <= 2 * size])
+    assert 60 < len(set(root)) <= 300
+    rows = [(7, len(apart), k, size, own) for k, own in enumerate(apart)]
+    schema = "group long, n long, member long, size long, apart array<long>"
+    nothing = spark.createDataFrame([], "node long, root long")
+
+    smaller = similar._smaller_groups(similar._led(spark.createDataFrame(rows, schema), nothing, share), share).collect()
+    assert max(r.n for r in smaller) <= len(apart) / 2
+    # A change whose first item some sets lack makes two groups.
+    assert len(smaller) <= sum(2 * len({x // 100 for x in own}) for own in apart)
+
+    links = similar._links_in_groups(stored(spark.createDataFrame(rows, schema), "groups"), nothing, share).collect()
+    assert components(len(apart), [(r.one, r.other) for r in links]) == root
+
+
 def test_lines_just_similar_enough_share_a_band():
     rng = random.Random(9)
     texts = []

@@ -6,6 +6,9 @@ a set is known by what it differs in from the centre, and two sets that differ
 from it in disjoint items are as far apart as both distances added up. So all
 their links run through the member nearest to the middle, and only sets that
 share a difference have to be compared with each other, by those differences.
+One task does that for a group of up to ``AT_ONCE`` sets. In a larger group, the
+sets that share a rare difference become a group of their own, with its own
+middle, until all are small enough.
 
 First every set is only compared with its centres, which joins copies and most
 families. Differences are looked at only in lists that still hold sets of several
@@ -29,6 +32,9 @@ from tickbars.llm.storage import discard, stored
 ItemsOf = Callable[[pa.Array], Iterable[np.ndarray]]
 PairsFilter = Callable[[DataFrame], DataFrame]
 
+#: Sets of a group that one task compares with each other, and items that it looks at together.
+AT_ONCE, ITEMS_AT_ONCE = 500, 1 << 13
+
 
 def _differences(items_of: ItemsOf):
     """For (member, centre, keep, content, centre_content): sizes, number of
@@ -118,40 +124,100 @@ def links_in_lists(lists: DataFrame, contents_of: Callable[[DataFrame], DataFram
 
     # Where some members are far from the centre, they may still link with others.
     compared = compared.filter("keep")
-    open_ = compared.groupBy("centre", "centre_size").agg(F.count("*").alias("n"), F.bool_and(near).alias("done")).filter("n > 1 AND NOT done")
-    groups = compared.join(open_.select("centre", "n"), "centre").select("centre", "member", "size", "apart", "n")
-    middle = open_.select("centre", F.col("centre").alias("member"), F.col("centre_size").alias("size"), F.array().cast("array<long>").alias("apart"), "n")
-    groups = together = stored(groups.unionByName(middle), "groups")
+    open_ = compared.groupBy("centre", "centre_size").agg((F.count("*") + 1).alias("n"), F.bool_and(near).alias("done")).filter("n > 2 AND NOT done")
+    groups = compared.join(open_.select("centre", "n"), "centre").select(F.col("centre").alias("group"), "n", "member", "size", "apart")
+    middle = open_.select("centre", "n", "centre", "centre_size", F.array().cast("array<long>"))
+    groups = stored(groups.union(middle), "groups")
     discard(differences)
-    # What most of a group has in common against its centre is moved to the centre.
-    common = (groups.select("centre", "n", F.explode("apart").alias("item")).groupBy("centre", "item", "n").count()
-              .filter("2 * count > n + 1").groupBy("centre").agg(F.collect_list("item").alias("common")))
-    groups = groups.join(common, "centre", "left").withColumn("common", F.coalesce("common", F.array().cast("array<long>")))
-    moved = stored(groups.select("centre", "member", "size", F.array_union(F.array_except("apart", "common"), F.array_except("common", "apart")).alias("apart")), "groups")
-    discard(together)
-    groups = moved
-    lead = groups.groupBy("centre").agg(F.min(F.struct((F.size("apart") * all_ - F.col("size") * few).alias("from"), "member", "size", "apart")).alias("lead"))
+    return links.unionByName(_links_in_groups(groups, tree, share))
+
+
+def _all_links(share: tuple[int, int]):
+    """For a group (member, size, apart): every set that isn't the first of its
+    component, with that one."""
+    def link(group: pa.Table) -> pa.Table:
+        apart = group["apart"].combine_chunks()
+        size, distance = group["size"].to_numpy(), apart.value_lengths().to_numpy()
+        item, count = np.unique(apart.flatten().to_numpy(), return_inverse=True, return_counts=True)[1:]
+        # Only items that several sets differ in can bring them together.
+        several = count > 1
+        holder, item = np.repeat(np.arange(len(size)), distance)[several[item]], (np.cumsum(several) - 1)[item[several[item]]]
+        common = np.zeros((len(size), len(size)), np.float32)
+        for low in range(0, several.sum(), ITEMS_AT_ONCE):
+            now = (item >= low) & (item < low + ITEMS_AT_ONCE)
+            has = np.zeros((len(size), min(ITEMS_AT_ONCE, several.sum() - low)), np.float32)
+            has[holder[now], item[now] - low] = 1
+            common += has @ has.T
+        between = distance[:, None] + distance - 2 * common.astype(np.int64)
+        near = between * (share[1] + share[0]) <= (size[:, None] + size) * (share[1] - share[0])
+        np.fill_diagonal(near, True)
+        first, before = np.arange(len(size)), None
+        while before is None or (first != before).any():
+            first, before = np.where(near, first, len(size)).min(axis=1), first
+        member, other = group["member"].to_numpy(), first != np.arange(len(size))
+        return pa.table({"one": member[other], "other": member[first[other]]})
+    return link
+
+
+def _links_in_groups(groups: DataFrame, tree: DataFrame, share: tuple[int, int]) -> DataFrame:
+    """Links that join all similar sets of each group (group, n, member, size,
+    apart), where ``apart`` is what a set differs in from something that is the
+    same for the whole group. ``groups`` comes from ``stored`` and is discarded."""
+    links = None
+    while True:
+        found = groups.filter(F.col("n") <= AT_ONCE).groupBy("group").applyInArrow(_all_links(share), "one long, other long")
+        large = groups.filter(F.col("n") > AT_ONCE)
+        last = large.isEmpty()
+        if not last:
+            led = _led(large, tree, share)
+            found = found.unionByName(led.filter("near AND member <> lead").select(F.col("member").alias("one"), F.col("lead").alias("other")))
+        found = stored(found, "links")
+        links = links.unionByName(found) if links else found
+        discard(groups)
+        if last:
+            return links
+        groups = stored(_smaller_groups(led, share), "groups")
+        discard(led)
+
+
+def _led(groups: DataFrame, tree: DataFrame, share: tuple[int, int]) -> DataFrame:
+    """The sets of each group with its middle one, ``lead``, whether they are
+    ``near`` enough to link with it, and the ``root`` that links have joined them to."""
+    few, all_ = share[1] - share[0], share[1] + share[0]
+    # What most of a group has in common is left out, and what it lacks is put in.
+    common = (groups.select("group", "n", F.explode("apart").alias("item")).groupBy("group", "n", "item").count()
+              .filter("2 * count > n").groupBy("group").agg(F.collect_list("item").alias("common")))
+    groups = groups.join(common, "group", "left").withColumn("common", F.coalesce("common", F.array().cast("array<long>")))
+    groups = groups.withColumn("apart", F.array_union(F.array_except("apart", "common"), F.array_except("common", "apart"))).drop("common")
+    groups = groups.join(tree.withColumnRenamed("node", "member"), "member", "left").withColumn("root", F.coalesce("root", "member"))
+    moved = stored(groups, "groups")
+    lead = moved.groupBy("group").agg(F.min(F.struct((F.size("apart") * all_ - F.col("size") * few).alias("from"), "member", "size", "apart", "root")).alias("lead"))
     between = F.size("apart") + F.size("lead.apart") - 2 * F.size(F.array_intersect("apart", "lead.apart"))
-    led = stored(groups.join(lead, "centre").select("centre", "member", "size", "apart", F.col("lead.member").alias("lead"),
-                                                    linked(between, F.col("size"), F.col("lead.size")).alias("near")), "groups")
+    near = between * all_ <= (F.col("size") + F.col("lead.size")) * few
+    led = moved.join(lead, "group").withColumn("near", near).withColumn("root", F.when(F.col("near"), F.col("lead.root")).otherwise(F.col("root")))
+    led = stored(led.select("group", "member", "size", "apart", "root", "near", F.col("lead.member").alias("lead")), "groups")
     discard(moved)
-    links = links.unionByName(led.filter("near AND member <> lead").select(F.col("member").alias("one"), F.col("lead").alias("other")))
+    return led
+
+
+def _smaller_groups(led: DataFrame, share: tuple[int, int]) -> DataFrame:
+    """Groups of the sets that share a rare difference, none with more than half
+    of the sets of the group that it comes from."""
+    few, all_ = share[1] - share[0], share[1] + share[0]
+    loose = led.groupBy("group").agg(F.bool_and("near").alias("done")).filter("NOT done").select("group")
+    items = led.join(loose, "group").select("group", "member", "size", "root", F.explode("apart").alias("item"))
+    # Items that the same sets differ in, like those around one changed word, make one group.
+    sets = Window.partitionBy("group", "item")
+    items = items.withColumn("n", F.count("*").over(sets)).withColumn("sets", F.bit_xor(F.xxhash64("member")).over(sets))
     # Two sets that differ in few items have one in common among the first few
     # in any order; the rarest come first, so that few sets meet.
-    loose = led.groupBy("centre").agg(F.bool_and("near").alias("done")).filter("NOT done").select("centre")
-    items = stored(led.join(loose, "centre").select("centre", "member", "size", "near", F.explode("apart").alias("item")), "differences")
-    rare = items.groupBy("centre", "item").agg(F.count("*").alias("n"))
     largest = F.col("size") + F.col("size") * share[1] / share[0]
-    first = (items.join(rare, ["centre", "item"]).groupBy("centre", "member", "size", "near")
-             .agg(F.array_sort(F.collect_list(F.struct("n", "item"))).alias("items"))
-             .select("centre", "member", "near", F.explode(F.slice("items", 1, (largest * few / all_).cast("int") + 1)).alias("i"))
-             .filter("i.n > 1").select("centre", "member", "near", "i.item"))
+    first = F.slice(F.array_sort(F.collect_list(F.struct("n", "sets", "item"))), 1, (largest * few / all_).cast("int") + 1)
+    first = items.groupBy("group", "member", "size", "root").agg(first.alias("first"))
+    shared = F.array_distinct(F.transform(F.filter("first", lambda i: i["n"] > 1), lambda i: i["sets"]))
+    lists = first.select("group", "member", "root", F.explode(shared).alias("sets"))
     # Sets that links have joined already needn't be compared.
-    first = first.join(tree.withColumnRenamed("node", "member"), "member", "left").withColumn("root", F.coalesce("root", "member"))
-    first = stored(first, "differences")
-    met = (first.filter("NOT near").select("centre", "item", F.col("member").alias("one"), F.col("root").alias("one_root")).join(first, ["centre", "item"])
-           .filter("one_root <> root AND (near OR one < member)").select("centre", "one", F.col("member").alias("other")).distinct())
-    sides = [led.select("centre", F.col("member").alias(x), F.col("size").alias(x + "_size"), F.col("apart").alias(x + "_apart")) for x in ("one", "other")]
-    between = F.size("one_apart") + F.size("other_apart") - 2 * F.size(F.array_intersect("one_apart", "other_apart"))
-    met = met.join(sides[0], ["centre", "one"]).join(sides[1], ["centre", "other"]).filter(linked(between, F.col("one_size"), F.col("other_size")))
-    return links.unionByName(met.select("one", "other"))
+    whole = Window.partitionBy("group", "sets")
+    lists = (lists.withColumn("n", F.count("*").over(whole)).withColumn("low", F.min("root").over(whole)).withColumn("high", F.max("root").over(whole))
+             .filter("low < high").select("group", "member", "n", F.xxhash64("group", "sets").alias("smaller")))
+    return lists.join(led, ["group", "member"]).select(F.col("smaller").alias("group"), "n", "member", "size", "apart")
